@@ -8,6 +8,7 @@ can be overridden by keyword.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -232,3 +233,45 @@ def run_audit_stages(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_audit_attendance(spark: SparkSession, folder: str) -> DataFrame:
     return validation.audit_attendance(load_tables(spark, folder))
+
+
+# Reference SQL: each report has a DuckDB statement over views named after the ten tables that
+# states the same result independently of the Spark plan; the tests compare the two.
+SQL_DIR = Path(__file__).with_name("sql")
+SQL_FRAGMENTS = ("outcomes", "gate", "absences", "net_points", "points_change")
+SQL_PARAMETERS = {
+    "day": REPORT_DAY.isoformat(),
+    "as_of": REPORT_AS_OF.isoformat(),
+    "days_back": str(LEAVER_DAYS - 1),
+    "more_than": str(LEAVER_MORE_THAN),
+    "before": str(EARLY_BEFORE),
+    "times": str(EARLY_TIMES),
+    "block": BLOCK,
+    "block1": BLOCK_1,
+    "block2": BLOCK_2,
+    "pattern1": PATTERN_1,
+    "pattern2": PATTERN_2,
+    "task1": TASK_1,
+    "task2": TASK_2,
+    "task3": TASK_3,
+    "root": ROOT_TASK,
+    "n": str(LUCKY_RUN),
+}
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB reference statement of report ``name`` with the standard parameters."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    for _ in range(3):
+        for fragment in SQL_FRAGMENTS:
+            key = "{" + fragment + "}"
+            if key in text:
+                text = text.replace(key, (SQL_DIR / f"_{fragment}.sql").read_text().strip())
+    for key, value in SQL_PARAMETERS.items():
+        text = text.replace("{" + key + "}", value)
+    return text
+
+
+def reference_names() -> list[str]:
+    """Names of the reports that have a reference statement."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
