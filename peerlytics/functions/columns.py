@@ -61,3 +61,37 @@ def gate_rows(time_tracking: DataFrame, distinct: bool = True) -> DataFrame:
     """Usable gate rows: a non-null peer and a state of entry or exit; exact repeats once."""
     rows = time_tracking.where(F.col("peer_nickname").isNotNull() & F.col("state").isin(STATE_ENTRY, STATE_EXIT))
     return rows.distinct() if distinct else rows
+
+
+def seconds_away_of(events: Column) -> Column:
+    """Seconds spent outside during one peer-day, from its gate events.
+
+    ``events`` is an array of struct(time, id, state) sorted by (time, id). Every exit except the
+    last one is an absence; it lasts until the entry that directly follows it (an absence followed
+    by another exit has no return and adds nothing). Null when no absence has a return. A single
+    left-to-right ``aggregate`` keeps this inside the JVM.
+    """
+    start = F.struct(
+        F.lit(None).cast("int").alias("left"),
+        F.lit(False).alias("waiting"),
+        F.lit(None).cast("long").alias("gap"),
+        F.lit(0).cast("long").alias("total"),
+        F.lit(0).cast("long").alias("n"),
+    )
+
+    def step(acc: Column, e: Column) -> Column:
+        is_exit = e["state"] == STATE_EXIT
+        closes = is_exit & acc["gap"].isNotNull()
+        returns = (e["state"] == STATE_ENTRY) & acc["waiting"]
+        return F.struct(
+            F.when(is_exit, e["time"]).otherwise(acc["left"]).alias("left"),
+            F.when(is_exit, F.lit(True)).when(returns, F.lit(False)).otherwise(acc["waiting"]).alias("waiting"),
+            F.when(is_exit, F.lit(None).cast("long"))
+            .when(returns, (e["time"] - acc["left"]).cast("long"))
+            .otherwise(acc["gap"])
+            .alias("gap"),
+            (acc["total"] + F.when(closes, acc["gap"]).otherwise(F.lit(0).cast("long"))).alias("total"),
+            (acc["n"] + F.when(closes, F.lit(1).cast("long")).otherwise(F.lit(0).cast("long"))).alias("n"),
+        )
+
+    return F.aggregate(events, start, step, lambda acc: F.when(acc["n"] > 0, acc["total"]))
