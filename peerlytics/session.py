@@ -44,10 +44,15 @@ def work_folder(spark: SparkSession, job: str) -> str:
 
 
 def local_session(
-    cores: int = 8, shuffle_partitions: int = 8, app: str = "peerlytics", checkpoint: str | None = None
+    cores: int = 8,
+    shuffle_partitions: int = 8,
+    app: str = "peerlytics",
+    checkpoint: str | None = None,
+    driver_memory: str = "4g",
 ) -> SparkSession:
-    """A local session with the settings the jobs are tuned for (AQE on, UI off, UTC)."""
-    builder = SparkSession.builder
+    """A local session with the settings the jobs are tuned for (AQE on, UI off, UTC). In local
+    mode the driver's heap is the executors' heap, so ``driver_memory`` sizes both."""
+    builder = SparkSession.builder.config("spark.driver.memory", driver_memory)
     if checkpoint:
         builder = builder.config(CHECKPOINT_KEY, checkpoint)
     return (
