@@ -10,13 +10,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerlytics.operators.outcomes import check_outcomes
 from peerlytics.operators.validation import broken_rules
 from peerlytics.schema import PRIMARY_KEYS, REFERENCES, SCHEMAS, STATUS_FAILURE, STATUS_START, STATUS_SUCCESS, TABLES
-from peerlytics.session import work_folder
+from peerlytics.session import in_parallel, materialize, work_folder
 from peerlytics.sources import csv, snapshots
 from peerlytics.sources.tables import SchoolTables, load_tables
 
@@ -25,18 +25,15 @@ def tag_rows(df: DataFrame, table: str) -> DataFrame:
     """Distinct rows of ``table`` with ``rules``: the column rules they break, plus
     ``duplicate_key`` when another distinct row has the same primary key."""
     key = PRIMARY_KEYS[table]
+    # One scan: the distinct shuffle spreads rows by all their columns (exact copies collapse
+    # there, so a key keeps only its distinct versions); the key count is then a window over the
+    # key, with no self-join and no second scan.
     rows = df.distinct()
-    shared = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select(key, F.lit(True).alias("_shared"))
-    )
-    tagged = rows.join(shared, key, "left").select(
+    copies = F.count(F.lit(1)).over(Window.partitionBy(key))
+    tagged = rows.select(
         *SCHEMAS[table].fieldNames(),
         F.array_compact(
-            F.concat(broken_rules(table), F.array(F.when(F.col("_shared"), F.lit("duplicate_key"))))
+            F.concat(broken_rules(table), F.array(F.when(F.col(key).isNotNull() & (copies > 1), F.lit("duplicate_key"))))
         ).alias("rules"),
     )
     return tagged
@@ -65,9 +62,9 @@ def load_school_tables(spark: SparkSession, source: str, target: str) -> DataFra
     Returns (table_name, rows_read, rows_accepted, rows_rejected); references are not checked.
     """
     db = load_tables(spark, source)
+    split = in_parallel(lambda t: _split_and_write(tag_rows(db.table(t), t), t, target), TABLES)
     counts, summary = {}, []
-    for table in TABLES:
-        accepted, rejected = _split_and_write(tag_rows(db.table(table), table), table, target)
+    for table, (accepted, rejected) in zip(TABLES, split):
         counts[table] = accepted
         summary.append((table, accepted + rejected, accepted, rejected))
     snapshots.publish(spark, target, counts)
@@ -83,18 +80,56 @@ def run_export_csv_folder(spark: SparkSession, folder: str, sep: str = ",") -> D
     return csv.export_csv(load_tables(spark, folder), work_folder(spark, "export_csv_folder"), sep)
 
 
+def reference_levels() -> list[list[str]]:
+    """The tables grouped so that every table comes after the tables its foreign keys name:
+    tables without references first, then their children, and so on."""
+    level: dict[str, int] = {}
+
+    def depth(table: str) -> int:
+        if table not in level:
+            parents = [parent for child, _, parent, _ in REFERENCES if child == table and parent != table]
+            level[table] = 1 + max((depth(p) for p in parents), default=-1)
+        return level[table]
+
+    groups: dict[int, list[str]] = {}
+    for table in TABLES:
+        groups.setdefault(depth(table), []).append(table)
+    return [groups[k] for k in sorted(groups)]
+
+
+def _with_reference_rules(tagged: DataFrame, child: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """``tagged`` with an ``fk_<column>`` rule added for each non-null key naming no parent row."""
+    rules = [F.col("rules")]
+    for i, (table, col, parent, parent_col) in enumerate(REFERENCES):
+        if table != child:
+            continue
+        marker = f"_found{i}"
+        keys = parents[parent].select(F.col(parent_col).alias(col)).distinct().withColumn(marker, F.lit(True))
+        tagged = tagged.join(keys, col, "left")
+        rules.append(F.array_compact(F.array(F.when(F.col(col).isNotNull() & F.col(marker).isNull(), F.lit(f"fk_{col}")))))
+    return tagged.select(*SCHEMAS[child].fieldNames(), reduce(F.array_union, rules).alias("rules"))
+
+
 def import_csv_folder(spark: SparkSession, source: str, target: str, sep: str = ",") -> DataFrame:
     """Load a CSV folder and publish the accepted rows as a snapshot at ``target``; rejected lines
-    go to its quarantine with their reasons. Returns (table_name, rows_loaded, rows_rejected)."""
-    loaded = csv.import_csv(spark, source, sep)
+    go to its quarantine with their reasons. Returns (table_name, rows_loaded, rows_rejected).
+
+    Parents load before children: a line is rejected when it does not parse, breaks a column
+    rule, or has a foreign key naming no row already loaded into its parent table. Tables of one
+    level of :func:`reference_levels` load side by side. Every line counts, repeats included.
+    """
     counts, summary = {}, []
-    for table in TABLES:
-        raw = loaded.tables.table(table)
-        ok_rows = snapshots.write_table(raw, target, table)
-        bad = loaded.rejected.where(F.col("table_name") == table).select("row", "rules")
-        bad_rows = snapshots.write_table(bad, f"{target}/{snapshots.QUARANTINE}", f"table_name={table}")
-        counts[table] = ok_rows
-        summary.append((table, ok_rows, bad_rows))
+
+    def load(table: str) -> tuple[str, int, int]:
+        parents = {p: snapshots.read_table(spark, target, p) for _, _, p, _ in REFERENCES if p in counts}
+        tagged = _with_reference_rules(csv.read_tagged(spark, source, table, sep), table, parents)
+        accepted, rejected = _split_and_write(tagged, table, target)
+        return table, accepted, rejected
+
+    for level in reference_levels():
+        for table, accepted, rejected in in_parallel(load, level):
+            counts[table] = accepted
+            summary.append((table, accepted, rejected))
     snapshots.publish(spark, target, counts)
     return spark.createDataFrame(summary, "table_name string, rows_loaded long, rows_rejected long")
 
@@ -178,7 +213,7 @@ class _Run:
 
     def settle(self, table: str, tagged: DataFrame) -> DataFrame:
         """Keep the accepted rows (checkpointed to cut the lineage), remember the rejected ones."""
-        tagged = tagged.checkpoint()
+        tagged = materialize(tagged)
         ok = F.size("rules") == 0
         self.rejected[table].append(_quarantine_rows(tagged.where(~ok), table))
         return tagged.where(ok).select(*SCHEMAS[table].fieldNames())
@@ -194,10 +229,10 @@ def nightly_refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
     """
     run = _Run(spark, target)
     raw = load_tables(spark, source)
-    current = {t: run.settle(t, tag_rows(raw.table(t), t)) for t in TABLES}
-    for table in TABLES:
-        if any(child == table for child, _, _, _ in REFERENCES):
-            current[table] = run.settle(table, _reference_rules(current, table))
+    current = dict(zip(TABLES, in_parallel(lambda t: run.settle(t, tag_rows(raw.table(t), t)), TABLES)))
+    for level in reference_levels()[1:]:
+        settled = in_parallel(lambda t: run.settle(t, _reference_rules(current, t)), level)
+        current.update(zip(level, settled))
     current["p2p"] = run.settle("p2p", _guard_p2p(current["p2p"]))
     current["verter"] = run.settle("verter", _guard_verter(current["verter"], current["p2p"]))
     current["xp"] = run.settle("xp", _guard_xp_cap(current["xp"], current["checks"], current["tasks"]))
@@ -205,11 +240,15 @@ def nightly_refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
     current["xp"] = run.settle("xp", _guard_xp_eligible(current["xp"], db))
     db = SchoolTables(**current)
 
-    counts = {t: snapshots.write_table(current[t], target, t) for t in TABLES}
-    counts["check_outcomes"] = snapshots.write_table(check_outcomes(db), target, "check_outcomes")
-    for table, parts in run.rejected.items():
-        bad = reduce(lambda a, b: a.unionByName(b), parts)
-        snapshots.write_table(bad, f"{target}/{snapshots.QUARANTINE}", f"table_name={table}")
+    outputs = {t: current[t] for t in TABLES}
+    outputs["check_outcomes"] = check_outcomes(db)
+    counts = dict(zip(outputs, in_parallel(lambda t: snapshots.write_table(outputs[t], target, t), list(outputs))))
+
+    def quarantine(table: str) -> int:
+        bad = reduce(lambda a, b: a.unionByName(b), run.rejected[table])
+        return snapshots.write_table(bad, f"{target}/{snapshots.QUARANTINE}", f"table_name={table}")
+
+    in_parallel(quarantine, TABLES)
     return snapshots.publish(spark, target, counts)
 
 
@@ -220,7 +259,7 @@ def run_nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def publish_bundle(spark: SparkSession, db: SchoolTables, target: str, decisions: DataFrame | None = None) -> DataFrame:
     """Write a bundle as a snapshot at ``target``; rejected decisions go to its quarantine.
     Returns the manifest."""
-    counts = {t: snapshots.write_table(db.table(t), target, t) for t in TABLES}
+    counts = dict(zip(TABLES, in_parallel(lambda t: snapshots.write_table(db.table(t), target, t), TABLES)))
     if decisions is not None:
         decisions.where(~F.col("accepted")).write.mode("errorifexists").parquet(f"{target}/{snapshots.QUARANTINE}")
     return snapshots.publish(spark, target, counts)
@@ -243,7 +282,7 @@ def append_batch(
     from peerlytics.operators.writes import guarded_append, raise_on_rejection
 
     new_db, decisions = guarded_append(db, p2p, verter, xp)
-    decisions = decisions.checkpoint()
+    decisions = materialize(decisions)
     if on_error == "raise":
         raise_on_rejection(decisions)
     elif on_error != "quarantine":

@@ -9,11 +9,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -38,6 +44,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, so later steps and retried tasks read files
+    instead of recomputing, but computes ``df`` only once: an eager ``checkpoint()`` of an
+    uncached input runs it twice (once to count, once to write), and stores rows rather than
+    columns. Values that are not deterministic (row positions, partition ids) are fixed by it.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/peerlytics/stages/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def in_parallel(work: Callable[[T], R], items: Iterable[T], workers: int = 10) -> list[R]:
+    """``[work(item) for item in items]``, with the calls made from a pool of threads.
+
+    Each call submits its own Spark jobs; submitted together, the jobs of independent tables
+    share the cluster instead of queueing behind each other, so a small table does not wait for
+    a big one and fixed per-job costs overlap. Results keep the order of ``items``.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(work, items))
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/peerlytics/{job}/{uuid.uuid4().hex}"

@@ -34,6 +34,11 @@ def publish(spark: SparkSession, folder: str, counts: dict[str, int]) -> DataFra
     return spark.read.parquet(f"{folder}/{MANIFEST}")
 
 
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One table of a snapshot that is being written or has been published."""
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}")
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{MANIFEST}")
 

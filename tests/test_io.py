@@ -12,7 +12,7 @@ from collections import Counter
 
 import pytest
 
-from peerlytics.plans.pipelines import load_school_tables, nightly_refresh
+from peerlytics.plans.pipelines import import_csv_folder, load_school_tables, nightly_refresh, reference_levels
 from peerlytics.schema import TABLES
 from peerlytics.sources import csv, snapshots
 from peerlytics.sources.tables import load_tables
@@ -121,3 +121,34 @@ def test_nightly_refresh_is_repeatable(spark):
     one, two = snapshots.read_snapshot(spark, f"{base}/one"), snapshots.read_snapshot(spark, f"{base}/two")
     for table in TABLES:
         assert rows(one.table(table)) == rows(two.table(table))
+
+
+def test_reference_levels_put_parents_first():
+    assert reference_levels() == [
+        ["peers", "tasks"],
+        ["checks", "transferred_points", "friends", "recommendations", "time_tracking"],
+        ["p2p", "verter", "xp"],
+    ]
+
+
+def test_import_csv_folder_loads_parents_first(spark):
+    folder = tempfile.mkdtemp(prefix="peerlytics-csv-")
+    lines = {
+        "peers": "ann,\nbob,2000-01-01\n",
+        "tasks": "C1_a,,100\n",
+        "checks": "1,ann,C1_a,2024-03-01\n2,zed,C1_a,2024-03-01\n",  # zed is no peer
+        "p2p": "1,1,bob,Start,10:00:00\n2,2,bob,Start,10:00:00\n2,2,bob,Start,10:00:00\n",
+        "timetracking": "1,bob,2024-03-01,09:00:00,1\n",
+    }
+    for stem in ("peers", "tasks", "checks", "p2p", "verter", "transferredpoints", "friends", "recommendations", "xp",
+                 "timetracking"):
+        os.makedirs(f"{folder}/in/{stem}")
+        with open(f"{folder}/in/{stem}/part-0.csv", "w") as out:
+            out.write(lines.get(stem, ""))
+    summary = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in import_csv_folder(spark, f"{folder}/in", f"{folder}/snap").collect()}
+    assert summary["checks"] == (1, 1)
+    # Check 2 was not loaded, so both copies of its P2P line are rejected.
+    assert summary["p2p"] == (1, 2)
+    assert summary["time_tracking"] == (1, 0) and summary["verter"] == (0, 0)
+    snap = snapshots.read_snapshot(spark, f"{folder}/snap")
+    assert rows(snap.p2p) == Counter({(1, 1, "bob", "Start", 36000): 1})
