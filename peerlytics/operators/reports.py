@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlytics.functions.columns import gate_rows
 from peerlytics.operators.outcomes import FAILURE, PENDING, SUCCESS, check_outcomes
 from peerlytics.operators.points import points_change
 from peerlytics.operators.progress import xp_by_task
@@ -83,20 +82,17 @@ def daily_school_summary(db: SchoolTables) -> DataFrame:
     )
     dated = db.checks.select(F.col("id").alias("check_id"), F.col("check_date").alias("day"))
     xp = db.xp.join(dated, "check_id").groupBy("day").agg(F.sum(F.col("num_xp_received").cast("long")).alias("xp"))
-    entries = db.time_tracking.where(F.col("state") == STATE_ENTRY)
-    entry_days = entries.select(F.col("date").alias("day")).distinct()
+    # Every entry date gets a row; a distinct count ignores null peers, and repeats of a row
+    # cannot change it, so one aggregation over one scan gives both the days and the visitors.
     visitors = (
-        gate_rows(entries, distinct=False)
-        .select("peer_nickname", F.col("date").alias("day"))
-        .distinct()
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("visitors"))
+        db.time_tracking.where(F.col("state") == STATE_ENTRY)
+        .groupBy(F.col("date").alias("day"))
+        .agg(F.count_distinct("peer_nickname").alias("visitors"))
     )
     parts = (
         _shape(per_day_checks, "day", cols, {c: F.col(c) for c in ("checks", "successes", "failures", "pending")})
         .unionByName(_shape(xp, "day", cols, {"xp_awarded": F.col("xp")}))
         .unionByName(_shape(visitors, "day", cols, {"visitors": F.col("visitors")}))
-        .unionByName(_shape(entry_days, "day", cols, {}))
     )
     return parts.groupBy("day").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols]
