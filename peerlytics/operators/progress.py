@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peerlytics.functions.columns import block_of, task_prefix
 from peerlytics.operators.outcomes import FAILURE, PENDING, SUCCESS, check_outcomes, stage_flags
-from peerlytics.operators.runs import days_with_run
+from peerlytics.operators.runs import days_with_run, longest_runs
 from peerlytics.schema import STATUS_FAILURE, STATUS_SUCCESS
 from peerlytics.sources.tables import SchoolTables
 
@@ -265,6 +265,21 @@ def lucky_days(db: SchoolTables, n: int) -> DataFrame:
     return days_with_run(events, "day", ["start_time", "check_id"], "good", n)
 
 
+def peer_success_streaks(db: SchoolTables) -> DataFrame:
+    """Each peer's longest run of consecutive successful checks: (peer, longest_streak).
+
+    A peer's decided (non-pending) checks are taken in order of date, earliest P2P start time
+    (checks without a Start first) and check id; a failure ends a run. Peers whose checks are all
+    pending are absent; a peer who never passed has 0. Busy peers are not a problem: the run
+    search spreads one peer's checks over many partitions (see :mod:`runs`).
+    """
+    decided = check_outcomes(db).where((F.col("outcome") != PENDING) & F.col("peer").isNotNull())
+    events = decided.select("peer", "day", "start_time", "check_id", (F.col("outcome") == SUCCESS).alias("good"))
+    return longest_runs(events, "peer", ["day", "start_time", "check_id"], "good").select(
+        "peer", F.col("best_run").alias("longest_streak")
+    )
+
+
 def lucky_days_as_coded(db: SchoolTables, n: int) -> DataFrame:
     """As coded: days with at least ``n`` combinations of a check, a P2P Success row, a Verter
     Success row (or none when the check has no Verter row), its task and an XP row worth at least
@@ -311,5 +326,6 @@ __all__ = [
     "passed_two_not_third_as_coded",
     "lucky_days",
     "lucky_days_as_coded",
+    "peer_success_streaks",
     "stage_flags",
 ]

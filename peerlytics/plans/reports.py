@@ -113,6 +113,10 @@ def run_lucky_days_as_coded(spark: SparkSession, folder: str, n: int = LUCKY_RUN
     return progress.lucky_days_as_coded(load_tables(spark, folder), n)
 
 
+def run_peer_success_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return progress.peer_success_streaks(load_tables(spark, folder))
+
+
 def run_prerequisite_depth(spark: SparkSession, folder: str) -> DataFrame:
     return curriculum.prerequisite_depth(load_tables(spark, folder).tasks)
 

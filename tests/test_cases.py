@@ -328,3 +328,38 @@ def test_early_entries_by_birth_month_rounds_half_to_even(spark):
     got = [tuple(r) for r in attendance.early_entries_by_birth_month(db).collect()]
     assert [m for m, _ in got][:3] == ["January", "February", "March"] and len(got) == 12
     assert dict(got) == {**{m: 0 for m, _ in got}, "January": 12, "February": 38}
+
+
+def test_peer_success_streaks_against_a_sequential_scan(spark):
+    """Random outcomes for a few peers (one of them busy), compared with a plain Python scan."""
+    import random
+
+    rnd = random.Random(7)
+    checks, p2p, verter = [], [], []
+    expected_order: dict[str, list] = {}
+    for check_id in range(1, 1201):
+        peer = "busy" if check_id % 3 else rnd.choice(["ann", "bob", "cid"])
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randrange(20))
+        start = rnd.choice([None, rnd.randrange(86400)])
+        verdict = rnd.choice(["Success", "Success", "Failure", None])
+        checks.append((check_id, peer, "C1_a", day))
+        if start is not None:
+            p2p.append((check_id * 10, check_id, "r", "Start", start))
+        if verdict:
+            p2p.append((check_id * 10 + 1, check_id, "r", verdict, 0))
+        if check_id % 17 == 0:
+            verter.append((check_id, check_id, "Failure", 1))
+        failed = verdict == "Failure" or check_id % 17 == 0
+        decided = failed or (verdict == "Success" and start is not None) or verdict == "Success"
+        if decided:
+            expected_order.setdefault(peer, []).append((day, -1 if start is None else start, check_id, not failed))
+    want = {}
+    for peer, items in expected_order.items():
+        best = run = 0
+        for *_, good in sorted(items):
+            run = run + 1 if good else 0
+            best = max(best, run)
+        want[peer] = best
+    db = tables_from_rows(spark, checks=checks, p2p=p2p, verter=verter)
+    got = {r.peer: r.longest_streak for r in progress.peer_success_streaks(db).collect()}
+    assert got == want
