@@ -184,3 +184,33 @@ def test_record_autotests_attach_to_latest_passed_check_by_date(spark):
         4: (False, "no_p2p_success", None, None),
     }
     assert rows(new_db.verter) == Counter({(1, 2, "Start", 500): 1, (2, 2, "Success", 600): 1})
+
+
+def test_review_commands_in_two_batches_give_the_same_tables(spark):
+    db = _school(spark, checks=[(4, "ann", "C1_a", D1)], p2p=[(9, 4, "bob", "Start", 50)])
+    rows_ = [
+        (1, "ann", "bob", "C1_a", "Success", 60),
+        (2, "ann", "bob", "C1_a", "Start", 70),
+        (3, "bob", "cid", "C2_b", "Start", 80),
+        (4, "ann", "bob", "C1_a", "Start", 90),
+        (5, "bob", "cid", "C2_b", "Failure", 100),
+        (6, "ann", "bob", "C1_a", "Failure", 110),
+        (7, "cid", "ann", "C1_a", "Start", 120),
+    ]
+    whole, _ = record_reviews(db, spark.createDataFrame(rows_, REVIEWS), D2)
+    first, _ = record_reviews(db, spark.createDataFrame(rows_[:3], REVIEWS), D2)
+    second, _ = record_reviews(first, spark.createDataFrame(rows_[3:], REVIEWS), D2)
+    for table in ("checks", "p2p"):
+        assert rows(whole.table(table)) == rows(second.table(table)), table
+    totals = [Counter(), Counter()]
+    for i, bundle in enumerate((whole, second)):
+        for r in bundle.transferred_points.collect():
+            totals[i][(r.checking_peer_nickname, r.peer_being_checked_nickname)] += r.num_transferred_points
+    assert totals[0] == totals[1]
+
+
+def test_points_change_equals_from_net_when_pairs_are_unique(spark):
+    from peerlytics.operators import points
+
+    db = tables_from_rows(spark, transferred_points=[(1, "a", "b", 5), (2, "b", "a", 3), (3, "c", "a", 2), (4, "d", "e", 1)])
+    assert rows(points.points_change(db.transferred_points)) == rows(points.points_change_from_net(db.transferred_points))
