@@ -30,12 +30,12 @@ def unpartitioned_windows(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if spec.search(line)]
 
 
-@pytest.mark.parametrize("name", reports.reference_names())
+BATCH_REPORTS = [name for name in reports.reference_names() if hasattr(reports, f"run_{name}")]
+
+
+@pytest.mark.parametrize("name", BATCH_REPORTS)
 def test_plan_is_partitioned_and_jvm_side(spark, name):
-    runner = getattr(reports, f"run_{name}", None)
-    if runner is None:
-        pytest.skip("stream jobs are checked by their own tests")
-    plan = plan_text(runner(spark, data_dir("sf0.001")))
+    plan = plan_text(getattr(reports, f"run_{name}")(spark, data_dir("sf0.001")))
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert not unpartitioned_windows(plan)
