@@ -80,6 +80,11 @@ def run_export_csv_folder(spark: SparkSession, folder: str, sep: str = ",") -> D
     return csv.export_csv(load_tables(spark, folder), work_folder(spark, "export_csv_folder"), sep)
 
 
+def run_import_csv_folder(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
+    """Import the CSV folder ``folder`` (one sub-folder per table) into a new work folder."""
+    return import_csv_folder(spark, folder, work_folder(spark, "import_csv_folder"), sep)
+
+
 def reference_levels() -> list[list[str]]:
     """The tables grouped so that every table comes after the tables its foreign keys name:
     tables without references first, then their children, and so on."""
