@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from peerlytics.operators.outcomes import FAILURE, PENDING, SUCCESS, check_outcomes
 from peerlytics.operators.points import points_change
 from peerlytics.operators.progress import xp_by_task
-from peerlytics.schema import STATE_ENTRY
+from peerlytics.schema import STATE_ENTRY, STATUS_FAILURE, STATUS_START, STATUS_SUCCESS
 from peerlytics.sources.tables import SchoolTables
 
 
@@ -97,3 +97,35 @@ def daily_school_summary(db: SchoolTables) -> DataFrame:
     return parts.groupBy("day").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols]
     )
+
+
+def reviewer_load(db: SchoolTables) -> DataFrame:
+    """Review workload per reviewer and month of the check date.
+
+    Columns: reviewer, month (first day), started (distinct P2P Start rows of the reviewer),
+    finished (distinct verdict rows of the reviewer), left_open (checks the reviewer started that
+    have no P2P verdict from anyone) and share (started / all Starts of the month, a double).
+    Rows without a reviewer or a known check are left out; exact repeats count once.
+
+    The month totals are one small aggregate joined back on the month, rather than a window over
+    the month, which would put every reviewer of a month into one task.
+    """
+    p2p = db.p2p.where(F.col("checking_peer_nickname").isNotNull() & F.col("check_id").isNotNull()).distinct()
+    months = db.checks.select(F.col("id").alias("check_id"), F.trunc("check_date", "month").alias("month"))
+    closed = p2p.where(F.col("p2p_check_status").isin(STATUS_SUCCESS, STATUS_FAILURE)).select("check_id").distinct()
+    rows = p2p.join(months, "check_id").join(closed.withColumn("_closed", F.lit(True)), "check_id", "left")
+    status = F.col("p2p_check_status")
+    per_reviewer = rows.groupBy(F.col("checking_peer_nickname").alias("reviewer"), "month").agg(
+        F.count_if(status == STATUS_START).alias("started"),
+        F.count_if(status.isin(STATUS_SUCCESS, STATUS_FAILURE)).alias("finished"),
+        F.count_distinct(F.when((status == STATUS_START) & F.col("_closed").isNull(), F.col("check_id"))).alias("left_open"),
+    )
+    totals = per_reviewer.groupBy("month").agg(F.sum("started").alias("_month_starts"))
+    return per_reviewer.join(totals, "month").select(
+        "reviewer",
+        "month",
+        F.col("started").cast("long").alias("started"),
+        F.col("finished").cast("long").alias("finished"),
+        F.col("left_open").cast("long").alias("left_open"),
+        F.when(F.col("_month_starts") > 0, F.col("started") / F.col("_month_starts")).alias("share"),
+    )

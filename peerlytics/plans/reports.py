@@ -199,6 +199,10 @@ def run_daily_school_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_school_summary(load_tables(spark, folder))
 
 
+def run_reviewer_load(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.reviewer_load(load_tables(spark, folder))
+
+
 def run_validate_columns(spark: SparkSession, folder: str) -> DataFrame:
     return validation.validate_columns(load_tables(spark, folder))
 

@@ -363,3 +363,27 @@ def test_peer_success_streaks_against_a_sequential_scan(spark):
     db = tables_from_rows(spark, checks=checks, p2p=p2p, verter=verter)
     got = {r.peer: r.longest_streak for r in progress.peer_success_streaks(db).collect()}
     assert got == want
+
+
+def test_reviewer_load(spark):
+    from peerlytics.operators.reports import reviewer_load
+
+    march, april = dt.date(2024, 3, 5), dt.date(2024, 4, 2)
+    db = tables_from_rows(
+        spark,
+        checks=[(1, "ann", "C1_a", march), (2, "ann", "C1_a", march), (3, "bob", "C1_a", april), (4, "bob", "C1_a", march)],
+        p2p=[
+            (1, 1, "rev", "Start", 1), (1, 1, "rev", "Start", 1), (2, 1, "rev", "Success", 2),
+            (3, 2, "rev", "Start", 3),  # left open
+            (4, 4, "tom", "Start", 4), (5, 4, "tom", "Failure", 5),
+            (6, 3, "rev", "Start", 6), (7, 3, "tom", "Success", 7),  # closed by another reviewer
+            (8, 9, "rev", "Start", 8),  # no such check
+        ],
+    )
+    got = {(r.reviewer, r.month): (r.started, r.finished, r.left_open, r.share) for r in reviewer_load(db).collect()}
+    assert got == {
+        ("rev", dt.date(2024, 3, 1)): (2, 1, 1, 2 / 3),
+        ("tom", dt.date(2024, 3, 1)): (1, 1, 0, 1 / 3),
+        ("rev", dt.date(2024, 4, 1)): (1, 0, 0, 1.0),
+        ("tom", dt.date(2024, 4, 1)): (0, 1, 0, 0.0),
+    }
