@@ -224,10 +224,13 @@ class _Run:
         return tagged.where(ok).select(*SCHEMAS[table].fieldNames())
 
 
-def nightly_refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
+def nightly_refresh(spark: SparkSession, source: str, target: str, partition_dates: bool = True) -> DataFrame:
     """Load, validate and quarantine the raw tables, derive check outcomes, and publish one new
     snapshot at ``target``. Returns (table_name, row_count) for every published table.
 
+    With ``partition_dates`` (the default), the gate log and the checks are published in one
+    folder per date, so reports filtered on a day or a date range read only those folders.
+
     Validations run in order - columns and keys, references (parents first), review order,
     autotest order, XP cap, XP eligibility - each on the rows the earlier steps accepted, so a
     rejected row never supports a later one.
@@ -247,7 +250,9 @@ def nightly_refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
 
     outputs = {t: current[t] for t in TABLES}
     outputs["check_outcomes"] = check_outcomes(db)
-    counts = dict(zip(outputs, in_parallel(lambda t: snapshots.write_table(outputs[t], target, t), list(outputs))))
+    counts = dict(
+        zip(outputs, in_parallel(lambda t: snapshots.write_table(outputs[t], target, t, partition_dates), list(outputs)))
+    )
 
     def quarantine(table: str) -> int:
         bad = reduce(lambda a, b: a.unionByName(b), run.rejected[table])

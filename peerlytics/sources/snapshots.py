@@ -18,12 +18,27 @@ MANIFEST = "_manifest"
 QUARANTINE = "_quarantine"
 
 
-def write_table(df: DataFrame, folder: str, table: str) -> int:
-    """Write one table of a snapshot and return its row count, observed during the write."""
+# Date columns a snapshot can partition a table by, so that date filters skip whole folders.
+DATE_PARTITIONS = {"time_tracking": "date", "checks": "check_date"}
+
+
+def write_table(df: DataFrame, folder: str, table: str, partition_dates: bool = False) -> int:
+    """Write one table of a snapshot and return its row count, observed during the write.
+
+    With ``partition_dates``, a table of :data:`DATE_PARTITIONS` is written in one folder per
+    date. Rows are range-partitioned on (date, first column) first: each date's rows sit in a few
+    files, and a busy date is spread over several tasks instead of one.
+    """
     from pyspark.sql import Observation
 
     seen = Observation(f"rows_{table}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{folder}/{table}")
+    rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    column = DATE_PARTITIONS.get(table) if partition_dates else None
+    if column:
+        rows = rows.repartitionByRange(F.col(column), F.col(df.columns[0]))
+        rows.write.mode("errorifexists").partitionBy(column).parquet(f"{folder}/{table}")
+    else:
+        rows.write.mode("errorifexists").parquet(f"{folder}/{table}")
     return int(seen.get["rows"])
 
 
@@ -35,8 +50,9 @@ def publish(spark: SparkSession, folder: str, counts: dict[str, int]) -> DataFra
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One table of a snapshot that is being written or has been published."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}")
+    """One table of a snapshot that is being written or has been published, in declared column
+    order (a date-partitioned table reads its date column last)."""
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}").select(*SCHEMAS[table].fieldNames())
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +62,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_snapshot(spark: SparkSession, folder: str) -> SchoolTables:
     """The ten tables of a published snapshot (fails when the manifest is missing)."""
     read_manifest(spark, folder).limit(1).collect()
-    return SchoolTables(**{t: spark.read.schema(SCHEMAS[t]).parquet(f"{folder}/{t}") for t in TABLES})
+    return SchoolTables(**{t: read_table(spark, folder, t) for t in TABLES})
 
 
 def write_quarantine(rejected: DataFrame, folder: str) -> None:

@@ -60,7 +60,10 @@ def create_tables(spark: SparkSession, sources: dict[str, DataFrame]) -> SchoolT
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one table stored as ``<folder>/<table>.parquet`` (a file or a folder of files)."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    # Declared column order, also for a table stored in date folders (read with the date last).
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder.rstrip('/')}/{table}.parquet").select(
+        *SCHEMAS[table].fieldNames()
+    )
 
 
 def load_tables(spark: SparkSession, folder: str) -> SchoolTables:

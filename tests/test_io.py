@@ -152,3 +152,24 @@ def test_import_csv_folder_loads_parents_first(spark):
     assert summary["time_tracking"] == (1, 0) and summary["verter"] == (0, 0)
     snap = snapshots.read_snapshot(spark, f"{folder}/snap")
     assert rows(snap.p2p) == Counter({(1, 1, "bob", "Start", 36000): 1})
+
+
+def test_date_partitioned_snapshot_prunes_date_filters(spark):
+    from peerlytics.operators import attendance
+    from tests.test_plans import plan_text
+
+    source = data_dir("sf0.001")
+    target = tempfile.mkdtemp(prefix="peerlytics-nightly-") + "/snap"
+    nightly_refresh(spark, source, target, partition_dates=True)
+    assert any(name.startswith("date=") for name in os.listdir(f"{target}/time_tracking"))
+    snap = snapshots.read_snapshot(spark, target)
+    assert snap.time_tracking.columns == ["id", "peer_nickname", "date", "time", "state"]
+    day = snap.time_tracking.agg({"date": "max"}).collect()[0][0]
+    stayed = attendance.stayed_on_campus(snap, day)
+    assert "PartitionFilters: [isnotnull(date" in plan_text(stayed)
+    flat = tempfile.mkdtemp(prefix="peerlytics-nightly-") + "/snap"
+    nightly_refresh(spark, source, flat, partition_dates=False)
+    same = snapshots.read_snapshot(spark, flat)
+    assert rows(stayed) == rows(attendance.stayed_on_campus(same, day))
+    for table in TABLES:
+        assert rows(snap.table(table)) == rows(same.table(table))
