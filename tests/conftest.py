@@ -15,7 +15,7 @@ def data_dir(scale: str) -> str:
     """Folder of one scale of the test tables under ``$TEST_DATA_DIR``."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR must name the folder holding the test tables (sf0.001, sf0.01, sf0.1, odd)")
     folder = Path(root) / scale
     if not folder.exists():
         pytest.skip(f"no test tables at {folder}")
