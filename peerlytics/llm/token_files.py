@@ -10,6 +10,7 @@ tables, so an archive can lie in any store, and a lost task leaves no part of a
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -31,21 +32,20 @@ BLOCK_IDS, LANES, CHECKPOINT = 1 << 18, 1024, 128
 #: Frequencies sum to two to this power. States lie between 2 ** 31 and 2 ** 63.
 BITS = 20
 END_ID = 0
+_DOUBLE, _CUT = re.compile(r"\s\s"), re.compile(r" (?=\S)")
 
 
-class IdEncoder:
+class IdEncoder(dict):
     """Token ids by the tokenizers library; for byte-level BPE, words met before are looked up.
 
-    Byte-level BPE never joins what stands before a space with the space and the word after it, so a
-    text may be cut there, and the ids of a word are the same in every text.
+    Byte-level BPE never joins what stands before a single white space with what follows it, so a text
+    is cut there, and the ids of a word are the same in every text. The items are these words, without
+    the space before them or with the line feed, and their ids as little-endian 32-bit integers.
     """
 
-    KNOWN = 1_000_000
-    _DOUBLE, _CUT = re.compile(r"\s\s"), re.compile(r" (?=\S)")
+    KNOWN = 1_250_000
 
     def __init__(self, definition: str) -> None:
-        import json
-
         from tokenizers import Tokenizer
 
         rules = json.loads(definition)
@@ -54,34 +54,47 @@ class IdEncoder:
         self.special = [t["content"] for t in rules.get("added_tokens", [])]
         self.by_word = not rules.get("normalizer") and not rules.get("post_processor") and rules.get("pre_tokenizer") == {
             "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
-        self.known: dict[str, bytes] = {}
+        # How the merges write the bytes of Latin letters beyond ASCII.
+        self.letters = {c: self._parts(chr(c))[0] for c in range(0x80, 0x250) if chr(c).isalpha()} if self.by_word else {}
+
+    def _parts(self, text: str) -> list[str]:
+        return [part for part, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
+    def __missing__(self, word: str) -> bytes:
+        feed = word[:1] == "\n"
+        end = word[-1:] if word[-1:] in (".", ",") else ""
+        letters = word[feed : len(word) - len(end)]
+        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):  # most words: no need to look for the cuts
+            if not letters.isascii():
+                letters = letters.translate(self.letters)
+            parts = ["\u010a", letters] if feed else ["\u0120" + letters]
+            parts += end
+        else:
+            parts = self._parts(word if feed else " " + word)
+        self[word] = ids = array("I", [token.id for part in parts for token in self.merges.tokenize(part)]).tobytes()
+        return ids
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """The ids of a word after a space. ASCII letters stand for themselves in the merges."""
-        if word.isascii() and word.isalpha():
-            parts = ["\u0120" + word]
-        else:
-            parts = [part for part, _ in self.library.pre_tokenizer.pre_tokenize_str(" " + word)]
-        return array("I", [token.id for part in parts for token in self.merges.tokenize(part)]).tobytes()
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        known, cut = self.known, []
-        if len(known) > self.KNOWN:
-            known.clear()
+        if len(self) > self.KNOWN:
+            self.clear()
+        found = []
         for text in texts:
             if not self.by_word or any(s in text for s in self.special):
-                cut.append(None)
+                found.append(self._whole(text))
+                continue
+            if _DOUBLE.search(text):
+                first, *words = _CUT.split(text)
             else:
-                cut.append(self._CUT.split(text) if self._DOUBLE.search(text) else text.split(" "))
-        known.update((word, self._word(word)) for word in set().union(*(words[1:] for words in cut if words)).difference(known))
-        return [self._whole(text) if words is None else self._whole(words[0]) + b"".join(map(known.__getitem__, words[1:]))
-                for text, words in zip(texts, cut)]
+                first, *words = text.replace("\n", " \n").split(" ")
+            found.append(self._whole(first) + b"".join(map(self.__getitem__, words)))
+        return found
 
 
+#: Encoders of this process, so that a worker's next task finds the words of the last.
 _ENCODERS: dict[str, IdEncoder] = {}
 
 
@@ -157,7 +170,9 @@ def write_archive(docs: DataFrame, tokenizer: str, folder: str) -> None:
         definition = spark.sparkContext.broadcast(file.read())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, IdEncoder(definition.value))
+        if tokenizer not in _ENCODERS:
+            _ENCODERS[tokenizer] = IdEncoder(definition.value)
+        encoder = _ENCODERS[tokenizer]
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             row = 0
