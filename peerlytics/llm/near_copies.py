@@ -210,8 +210,12 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     sketches = materialize(texts.mapInArrow(_sketches, "doc_id long, f1 long, f2 long, keys array<long>"), "sketches")
-    firsts = sketches.groupBy("f1", "f2").agg(F.min("doc_id").alias("first"))
-    copies = materialize(sketches.select("doc_id", "f1", "f2").join(firsts, ["f1", "f2"]).select("doc_id", "first"), "copies")
+    # Only repeated texts are looked up, so the rows of one text that is copied everywhere stay where they are.
+    firsts = materialize(
+        sketches.groupBy("f1", "f2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated")
+    copies = materialize(
+        sketches.select("doc_id", "f1", "f2").join(bounded(firsts), ["f1", "f2"], "left")
+        .select("doc_id", F.coalesce("first", "doc_id").alias("first")), "copies")
     postings = materialize(
         sketches.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
         .select("doc_id", F.explode("keys").alias("key")).distinct(), "postings")
