@@ -24,7 +24,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def row_runs(column: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def row_runs(column: pa.Array, size: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cuts a text column into runs of rows of about ``size`` bytes.
 
     Yields the first row's number, the bytes of the run and the offsets of its rows in them. A row
