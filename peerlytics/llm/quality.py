@@ -24,21 +24,21 @@ FALSE_REJECTIONS, ERROR = 0.01, 0.05
 STEPS, GOOD_WEIGHT = 50, 20
 
 
-def _ratio(part: str, whole: str, scale: float = 1.0) -> Column:
-    return F.least(F.lit(1.0), F.col(part) / (F.greatest(F.col(whole), F.lit(1)) * scale))
-
-
 #: Ratios between 0 and 1, high for bad text: symbols for each word, lines and windows that repeat,
 #: and the mean length of a word against 20 characters, both ways.
 RULES = {
-    "symbols": _ratio("n_symbols", "n_words"),
-    "repeated_lines": _ratio("n_dup_lines", "n_lines"),
-    "repeated_words": _ratio("n_repeat_words", "n_words"),
-    "long_words": _ratio("word_chars", "n_words", 20.0),
-    "short_words": 1 - _ratio("word_chars", "n_words", 20.0),
+    "symbols": "least(1, n_symbols / greatest(n_words, 1))",
+    "repeated_lines": "least(1, n_dup_lines / greatest(n_lines, 1))",
+    "repeated_words": "least(1, n_repeat_words / greatest(n_words, 1))",
+    "long_words": "least(1, word_chars / greatest(n_words, 1) / 20)",
+    "short_words": "1 - least(1, word_chars / greatest(n_words, 1) / 20)",
 }
 
 
+def _step(rule: str) -> Column:
+    return F.floor(F.expr(RULES[rule]) * STEPS)
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """Counts over the whole text of each document, beside its ``doc_id`` and ``lang``."""
     words = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")).withColumn(
@@ -70,7 +70,7 @@ def safe_cutoffs(measures: DataFrame, labels: DataFrame) -> DataFrame:
     all were rejected, summed term by term.
     """
     good = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("good"))
-    steps = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.floor(r * STEPS).alias("step")) for n, r in RULES.items()]))
+    steps = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), _step(n).alias("step")) for n in RULES]))
     tried = (
         measures.where(f"n_words >= {SHORTEST} and n_repeat_words <= {MOST_REPEATED} * n_words").join(good, "doc_id")
         .select(_stratum(), "good", steps.alias("at")).groupBy("stratum", "at.rule", "at.step")
@@ -102,7 +102,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measures = materialize(text_measures(docs), "measures")
     cutoffs = materialize(safe_cutoffs(measures, labels), "cutoffs")
     failed = F.expr(f"n_words < {SHORTEST} or n_repeat_words > {MOST_REPEATED} * n_words")
-    high = [F.coalesce(F.floor(r * STEPS) >= F.col(f"from_{n}"), F.lit(False)) for n, r in RULES.items()]
+    high = [F.coalesce(_step(n) >= F.col(f"from_{n}"), F.lit(False)) for n in RULES]
     rejected = high[0]
     for rule in high[1:]:
         rejected = rejected | rule
