@@ -1,10 +1,15 @@
-WITH c AS (
-  SELECT p.nickname AS peer, rc.recommended_peer_nickname AS rec
-  FROM peers p
-  JOIN friends fr ON (fr.first_peer_nickname = p.nickname OR fr.second_peer_nickname = p.nickname)
-    AND fr.first_peer_nickname IS NOT NULL AND fr.second_peer_nickname IS NOT NULL
-  JOIN recommendations rc ON rc.peer_nickname =
-    CASE WHEN fr.first_peer_nickname = p.nickname THEN fr.second_peer_nickname ELSE fr.first_peer_nickname END
-  WHERE rc.recommended_peer_nickname IS NOT NULL AND rc.recommended_peer_nickname <> p.nickname
-), s AS (SELECT peer, rec, count(*) AS score FROM c GROUP BY peer, rec)
-SELECT peer, rec AS recommended_peer FROM s WHERE score = (SELECT max(score) FROM s s2 WHERE s2.peer = s.peer)
+WITH named AS (
+  SELECT first_peer_nickname AS a, second_peer_nickname AS b, count(*) AS n FROM friends GROUP BY ALL
+), linked AS (
+  SELECT a AS peer, b AS friend, n FROM named
+  UNION ALL
+  SELECT b, a, n FROM named WHERE a <> b
+), votes AS (
+  SELECT peer_nickname AS friend, recommended_peer_nickname AS recommended_peer, count(*) AS m FROM recommendations GROUP BY ALL
+), scored AS (
+  SELECT peer, recommended_peer, sum(n * m) AS score
+  FROM linked JOIN votes USING (friend)
+  WHERE recommended_peer <> peer AND peer IN (SELECT nickname FROM peers)
+  GROUP BY ALL
+)
+SELECT peer, recommended_peer FROM scored QUALIFY rank() OVER (PARTITION BY peer ORDER BY score DESC) = 1
