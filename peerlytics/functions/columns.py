@@ -21,9 +21,9 @@ def task_prefix(name: Column | str) -> Column:
 
 
 def format_time(seconds: Column | str) -> Column:
-    """Seconds since midnight as ``HH:mm:ss`` text."""
+    """Seconds since midnight as ``HH:mm:ss`` text; null for null."""
     s = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.format_string("%02d:%02d:%02d", F.floor(s / 3600), F.floor((s % 3600) / 60), s % 60)
+    return F.when(s.isNotNull(), F.format_string("%02d:%02d:%02d", F.floor(s / 3600), F.floor((s % 3600) / 60), s % 60))
 
 
 TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"

@@ -126,12 +126,14 @@ def _first_success(db: SchoolTables) -> DataFrame:
 
 
 def validate_prerequisites(db: SchoolTables) -> DataFrame:
-    """Checks of a task whose prerequisite the peer had not passed on or before the check date."""
+    """Checks of a task whose prerequisite the peer had not passed on or before the check date.
+
+    A prerequisite that is no task of the curriculum counts as never passed."""
     parents = db.tasks.where(F.col("entry_condition").isNotNull()).select(
         F.col("name").alias("task_name"), F.col("entry_condition").alias("parent")
     )
     checks = db.checks.where(F.col("peer_nickname").isNotNull()).join(parents, "task_name")
-    passed = _first_success(db).select(
+    passed = _first_success(db).join(db.tasks.select(F.col("name").alias("task")), "task", "left_semi").select(
         F.col("peer").alias("peer_nickname"), F.col("task").alias("parent"), "passed_on"
     )
     late = checks.join(

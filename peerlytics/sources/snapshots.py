@@ -32,10 +32,12 @@ def write_table(df: DataFrame, folder: str, table: str, partition_dates: bool =
     from pyspark.sql import Observation
 
     seen = Observation(f"rows_{table}")
-    rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     column = DATE_PARTITIONS.get(table) if partition_dates else None
     if column:
-        rows = rows.repartitionByRange(F.col(column), F.col(df.columns[0]))
+        df = df.repartitionByRange(F.col(column), F.col(df.columns[0]))
+    # Counted behind the range partitioning, which reads its input once more to find the ranges.
+    rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    if column:
         rows.write.mode("errorifexists").partitionBy(column).parquet(f"{folder}/{table}")
     else:
         rows.write.mode("errorifexists").parquet(f"{folder}/{table}")

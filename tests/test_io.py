@@ -173,3 +173,18 @@ def test_date_partitioned_snapshot_prunes_date_filters(spark):
     assert rows(stayed) == rows(attendance.stayed_on_campus(same, day))
     for table in TABLES:
         assert rows(snap.table(table)) == rows(same.table(table))
+
+
+@pytest.mark.parametrize("dates", [True, False])
+def test_a_written_table_reports_the_rows_that_it_stores(spark, scratch, dates):
+    from peerlytics.sources import snapshots
+
+    checks = spark.sql("SELECT id, 'a' AS peer_nickname, 't' AS task_name, date_add(DATE'2024-01-01', cast(id % 5 AS int)) AS check_date FROM range(1000)")
+    assert snapshots.write_table(checks, scratch, "checks", dates) == 1000 == snapshots.read_table(spark, scratch, "checks").count()
+
+
+def test_a_null_time_stays_null(spark):
+    from peerlytics.functions.columns import format_time
+
+    times = spark.createDataFrame([(None,), (3661,)], "t int").select(format_time("t"))
+    assert [r[0] for r in times.collect()] == [None, "01:01:01"]
