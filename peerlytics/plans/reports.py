@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlytics.operators import attendance, curriculum, outcomes, points, progress, reports, social, validation
+from peerlytics.operators import attendance, curriculum, outcomes, points, progress, reports, social, teaching, validation
 from peerlytics.sources.tables import load_tables
 
 # Standard parameters of the parameterised reports.
@@ -203,6 +203,22 @@ def run_reviewer_load(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reviewer_load(load_tables(spark, folder))
 
 
+def run_open_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    return teaching.open_tasks(load_tables(spark, folder))
+
+
+def run_task_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    return teaching.task_difficulty(load_tables(spark, folder))
+
+
+def run_overturned_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return teaching.overturned_reviews(load_tables(spark, folder))
+
+
+def run_campus_peak(spark: SparkSession, folder: str) -> DataFrame:
+    return teaching.campus_peak(load_tables(spark, folder))
+
+
 def run_validate_columns(spark: SparkSession, folder: str) -> DataFrame:
     return validation.validate_columns(load_tables(spark, folder))
 
