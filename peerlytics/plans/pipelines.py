@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from peerlytics.operators.outcomes import check_outcomes
 from peerlytics.operators.validation import broken_rules
+from peerlytics.operators.writes import award_xp
 from peerlytics.schema import PRIMARY_KEYS, REFERENCES, SCHEMAS, STATUS_FAILURE, STATUS_START, STATUS_SUCCESS, TABLES
 from peerlytics.session import in_parallel, materialize, work_folder
 from peerlytics.sources import csv, snapshots
@@ -300,3 +301,20 @@ def append_batch(
     decisions.write.mode("errorifexists").parquet(f"{target}/_decisions")
     publish_bundle(spark, new_db, target, decisions)
     return spark.read.parquet(f"{target}/_decisions")
+
+
+def run_record_xp(spark: SparkSession, folder: str) -> DataFrame:
+    """Record the waiting XP awards of the table ``xp_commands``.
+
+    Publishes the stored and the new XP rows as a new snapshot of ``xp``, with the rejected awards and
+    their rules in its quarantine. Returns (seq, accepted, rule, check_id, xp_id).
+    """
+    db = load_tables(spark, folder)
+    decided = materialize(award_xp(db, spark.read.parquet(f"{folder}/xp_commands.parquet")), "xp-awards")
+    new = decided.where("accepted").select(
+        F.col("xp_id").alias("id"), "check_id", F.col("num_xp").alias("num_xp_received"))
+    target = work_folder(spark, "record-xp")
+    snapshots.write_table(decided.where("not accepted"), f"{target}/{snapshots.QUARANTINE}", "table_name=xp_commands")
+    rows = snapshots.write_table(db.xp.unionByName(new), target, "xp")
+    snapshots.publish(spark, target, {"xp": rows})
+    return decided.select("seq", "accepted", "rule", "check_id", "xp_id")

@@ -161,6 +161,28 @@ def test_record_reviews_verdict_closes_a_stored_open_review(spark):
     assert new_db.checks.count() == 1
 
 
+def test_record_reviews_verdict_closes_an_open_review_older_than_a_closed_one(spark):
+    db = _school(
+        spark,
+        checks=[(4, "ann", "C1_a", D1), (5, "ann", "C1_a", D2)],
+        p2p=[(9, 4, "bob", "Start", 50), (10, 5, "bob", "Start", 51), (11, 5, "bob", "Success", 52)],
+    )
+    commands = spark.createDataFrame([(1, "ann", "bob", "C1_a", "Failure", 60)], REVIEWS)
+    _, decisions = record_reviews(db, commands, D3)
+    assert [tuple(r) for r in decisions.collect()] == [(1, True, None, 4, 12)]
+
+
+def test_guarded_update_rejects_repeated_keys_and_unknown_names(spark):
+    db = _school(spark, checks=[(1, "ann", "C1_a", D2), (2, "ann", "C1_a", D3)],
+                 p2p=[(1, 1, "bob", "Start", 1), (2, 1, "bob", "Success", 2)], xp=[(1, 1, 100)])
+    new_db, decisions = guarded_update(
+        db, checks=_df(spark, "checks", [(1, "zed", "C1_a", D2), (2, "ann", "X9_none", D3)]),
+        xp=_df(spark, "xp", [(1, 1, 90), (1, 1, 80)]))
+    assert rows(decisions) == Counter({
+        ("checks", 1, False, "fk_peer_nickname"): 1, ("checks", 2, False, "fk_task_name"): 1, ("xp", 1, False, "duplicate_key"): 2})
+    assert rows(new_db.xp) == rows(db.xp) and rows(new_db.checks) == rows(db.checks)
+
+
 def test_record_autotests_attach_to_latest_passed_check_by_date(spark):
     db = _school(
         spark,
@@ -214,3 +236,32 @@ def test_points_change_equals_from_net_when_pairs_are_unique(spark):
 
     db = tables_from_rows(spark, transferred_points=[(1, "a", "b", 5), (2, "b", "a", 3), (3, "c", "a", 2), (4, "d", "e", 1)])
     assert rows(points.points_change(db.transferred_points)) == rows(points.points_change_from_net(db.transferred_points))
+
+
+def test_waiting_xp_awards_match_a_plain_statement(spark):
+    import duckdb
+
+    from peerlytics.plans.pipelines import run_record_xp
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    con = duckdb.connect()
+    for table in ("checks", "p2p", "verter", "xp", "tasks", "xp_commands"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    want = con.sql("""
+        WITH passed AS (
+          SELECT * FROM checks c WHERE id IN (SELECT check_id FROM p2p WHERE p2p_check_status = 'Success' AND check_id IS NOT NULL)
+            AND id NOT IN (SELECT check_id FROM p2p WHERE p2p_check_status = 'Failure' AND check_id IS NOT NULL)
+            AND id NOT IN (SELECT check_id FROM verter WHERE verter_check_status = 'Failure' AND check_id IS NOT NULL)
+            AND (id IN (SELECT check_id FROM verter WHERE verter_check_status = 'Success' AND check_id IS NOT NULL)
+                 OR id NOT IN (SELECT check_id FROM verter WHERE check_id IS NOT NULL))
+        ), last AS (SELECT peer_nickname, task_name, arg_max(id, (check_date, id)) AS check_id FROM passed GROUP BY ALL),
+        judged AS (
+          SELECT seq, check_id, CASE WHEN check_id IS NULL THEN 'no_passed_check' WHEN num_xp > max_xp THEN 'xp_over_cap' END AS rule
+          FROM xp_commands LEFT JOIN last USING (peer_nickname, task_name) LEFT JOIN tasks ON name = task_name)
+        SELECT seq, rule IS NULL, rule, CASE WHEN rule IS NULL THEN check_id END,
+          CASE WHEN rule IS NULL THEN (SELECT coalesce(max(id), 0) FROM xp) + row_number() OVER (PARTITION BY rule IS NULL ORDER BY seq) END
+        FROM judged""").fetchall()
+    got = run_record_xp(spark, folder)
+    assert got.columns == ["seq", "accepted", "rule", "check_id", "xp_id"]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
