@@ -11,7 +11,7 @@ shuffle is needed and the aggregation is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlytics.schema import STATUS_FAILURE, STATUS_START, STATUS_SUCCESS, STATUSES
@@ -37,7 +37,12 @@ def stage_flags(p2p: DataFrame, verter: DataFrame) -> DataFrame:
     ``verter_valid`` counts only Verter rows with a known status (other text is ignored), while
     ``verter_rows`` counts every Verter row whatever its status.
     """
-    ev = stage_events(p2p, verter).where(F.col("check_id").isNotNull())
+    return flags_by_check(stage_events(p2p, verter))
+
+
+def flags_by_check(events: DataFrame, *more: Column) -> DataFrame:
+    """The flags of :func:`stage_flags` from rows of :func:`stage_events`, with any further aggregates."""
+    ev = events.where(F.col("check_id").isNotNull())
     is_p2p = F.col("stage") == "p2p"
     is_verter = F.col("stage") == "verter"
     st = F.col("status")
@@ -49,6 +54,7 @@ def stage_flags(p2p: DataFrame, verter: DataFrame) -> DataFrame:
         F.bool_or(is_verter & st.isin(*STATUSES)).alias("verter_valid"),
         F.bool_or(is_verter & (st == STATUS_SUCCESS)).alias("verter_success"),
         F.bool_or(is_verter & (st == STATUS_FAILURE)).alias("verter_failure"),
+        *more,
     )
 
 

@@ -71,27 +71,29 @@ def peer_progress_report(db: SchoolTables) -> DataFrame:
 
 def daily_school_summary(db: SchoolTables) -> DataFrame:
     """Per day: checks made, passed, failed and pending; XP awarded; distinct visitors."""
+    entries = db.time_tracking.where(F.col("state") == STATE_ENTRY)
+    return daily_totals(check_outcomes(db), db.xp, entries.select(F.col("date").alias("day"), F.col("peer_nickname").alias("peer")))
+
+
+def daily_totals(checks: DataFrame, xp: DataFrame, visits: DataFrame) -> DataFrame:
+    """The daily summary of ``checks`` (check_id, day, outcome), XP awards and ``visits`` (day, peer)."""
     cols = {"checks": "long", "successes": "long", "failures": "long", "pending": "long", "xp_awarded": "long",
             "visitors": "long"}
     outcome = F.col("outcome")
-    per_day_checks = check_outcomes(db).groupBy("day").agg(
+    per_day_checks = checks.groupBy("day").agg(
         F.count(F.lit(1)).alias("checks"),
         F.count_if(outcome == SUCCESS).alias("successes"),
         F.count_if(outcome == FAILURE).alias("failures"),
         F.count_if(outcome == PENDING).alias("pending"),
     )
-    dated = db.checks.select(F.col("id").alias("check_id"), F.col("check_date").alias("day"))
-    xp = db.xp.join(dated, "check_id").groupBy("day").agg(F.sum(F.col("num_xp_received").cast("long")).alias("xp"))
+    awarded = xp.join(checks.select("check_id", "day"), "check_id").groupBy("day").agg(
+        F.sum(F.col("num_xp_received").cast("long")).alias("xp"))
     # Every entry date gets a row; a distinct count ignores null peers, and repeats of a row
     # cannot change it, so one aggregation over one scan gives both the days and the visitors.
-    visitors = (
-        db.time_tracking.where(F.col("state") == STATE_ENTRY)
-        .groupBy(F.col("date").alias("day"))
-        .agg(F.count_distinct("peer_nickname").alias("visitors"))
-    )
+    visitors = visits.groupBy("day").agg(F.count_distinct("peer").alias("visitors"))
     parts = (
         _shape(per_day_checks, "day", cols, {c: F.col(c) for c in ("checks", "successes", "failures", "pending")})
-        .unionByName(_shape(xp, "day", cols, {"xp_awarded": F.col("xp")}))
+        .unionByName(_shape(awarded, "day", cols, {"xp_awarded": F.col("xp")}))
         .unionByName(_shape(visitors, "day", cols, {"visitors": F.col("visitors")}))
     )
     return parts.groupBy("day").agg(

@@ -21,6 +21,7 @@ from peerlytics.schema import (
     REFERENCES,
     REQUIRED_COLUMNS,
     SELF_REFERENCES,
+    STAGE_KEYS,
     STATE_ENTRY,
     STATE_EXIT,
     STATUS_COLUMNS,
@@ -97,10 +98,7 @@ def _unique_stage(df: DataFrame, table: str, cols: list[str], rule: str) -> Data
 def validate_keys(db: SchoolTables) -> DataFrame:
     """Primary key values held by two or more distinct rows, and rows sharing a stage unique key."""
     dups = [_duplicate_keys(db.table(t), t) for t in TABLES]
-    stages = [
-        _unique_stage(db.p2p, "p2p", ["check_id", "checking_peer_nickname", "p2p_check_status"], "unique_p2p_stage"),
-        _unique_stage(db.verter, "verter", ["check_id", "verter_check_status"], "unique_verter_stage"),
-    ]
+    stages = [_unique_stage(db.table(t), t, columns, f"unique_{t}_stage") for t, columns in STAGE_KEYS.items()]
     return _union(dups + stages).distinct()
 
 

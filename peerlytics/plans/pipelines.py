@@ -1,59 +1,32 @@
-"""Batch pipelines that publish snapshots: loading raw tables, CSV import and export, and the
-nightly refresh.
+"""Batch pipelines that publish snapshots: loading raw tables, CSV import and export, the nightly refresh,
+and jobs that add to or repair stored tables.
 
-Every pipeline writes into a new folder (see :mod:`peerlytics.sources.snapshots`) and returns a
-small summary read back from what it wrote, so the summary never recomputes the pipeline.
+Every pipeline publishes a new version of a snapshot (see :mod:`peerlytics.sources.snapshots`) and returns a
+summary read back from what it wrote, so the summary never recomputes the pipeline. A job that stopped half
+way can run again with the same target.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlytics.operators.admission import accepted, admit, incoming, rejected, tag_at_once, with_repeats
+from peerlytics.operators.curriculum import admit_checks
+from peerlytics.operators.names import broken_names, repair_names
 from peerlytics.operators.outcomes import check_outcomes
-from peerlytics.operators.validation import broken_rules
-from peerlytics.operators.writes import award_xp
-from peerlytics.schema import PRIMARY_KEYS, REFERENCES, SCHEMAS, STATUS_FAILURE, STATUS_START, STATUS_SUCCESS, TABLES
+from peerlytics.operators.points import REVIEWED, REVIEWER, counted_starts, update_points_ledger
+from peerlytics.operators.writes import award_xp, guarded_append, post_points, raise_on_rejection
+from peerlytics.schema import SCHEMAS, TABLES
 from peerlytics.session import in_parallel, materialize, work_folder
 from peerlytics.sources import csv, snapshots
 from peerlytics.sources.tables import SchoolTables, load_tables
 
 
-def tag_rows(df: DataFrame, table: str) -> DataFrame:
-    """Distinct rows of ``table`` with ``rules``: the column rules they break, plus
-    ``duplicate_key`` when another distinct row has the same primary key."""
-    key = PRIMARY_KEYS[table]
-    # One scan: the distinct shuffle spreads rows by all their columns (exact copies collapse
-    # there, so a key keeps only its distinct versions); the key count is then a window over the
-    # key, with no self-join and no second scan.
-    rows = df.distinct()
-    copies = F.count(F.lit(1)).over(Window.partitionBy(key))
-    tagged = rows.select(
-        *SCHEMAS[table].fieldNames(),
-        F.array_compact(
-            F.concat(broken_rules(table), F.array(F.when(F.col(key).isNotNull() & (copies > 1), F.lit("duplicate_key"))))
-        ).alias("rules"),
-    )
-    return tagged
-
-
-def _quarantine_rows(df: DataFrame, table: str) -> DataFrame:
-    return df.select(F.to_json(F.struct(*SCHEMAS[table].fieldNames())).alias("row"), "rules")
-
-
-def _split_and_write(tagged: DataFrame, table: str, folder: str) -> tuple[int, int]:
-    """Write accepted rows to the snapshot and rejected rows to the quarantine; return counts."""
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    ok = F.size("rules") == 0
-    accepted = snapshots.write_table(tagged.where(ok).select(*SCHEMAS[table].fieldNames()), folder, table)
-    rejected = snapshots.write_table(
-        _quarantine_rows(tagged.where(~ok), table), f"{folder}/{snapshots.QUARANTINE}", f"table_name={table}"
-    )
-    tagged.unpersist()
-    return accepted, rejected
+def _write_rejected(judged: DataFrame, table: str, attempt: str) -> int:
+    return snapshots.write_table(rejected(judged, table), f"{attempt}/{snapshots.QUARANTINE}", f"table_name={table}")
 
 
 def load_school_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -63,12 +36,16 @@ def load_school_tables(spark: SparkSession, source: str, target: str) -> DataFra
     Returns (table_name, rows_read, rows_accepted, rows_rejected); references are not checked.
     """
     db = load_tables(spark, source)
-    split = in_parallel(lambda t: _split_and_write(tag_rows(db.table(t), t), t, target), TABLES)
-    counts, summary = {}, []
-    for table, (accepted, rejected) in zip(TABLES, split):
-        counts[table] = accepted
-        summary.append((table, accepted + rejected, accepted, rejected))
-    snapshots.publish(spark, target, counts)
+    attempt = snapshots.new_attempt(target)
+
+    def load(table: str) -> tuple[int, int]:
+        judged = materialize(tag_at_once(incoming(db.table(table), table), table), table)
+        rows = accepted(judged).select(*SCHEMAS[table].fieldNames())
+        return snapshots.write_table(rows, attempt, table), _write_rejected(judged, table, attempt)
+
+    counts = dict(zip(TABLES, in_parallel(load, TABLES)))
+    snapshots.publish(spark, target, attempt, {table: good for table, (good, _) in counts.items()})
+    summary = [(table, good + bad, good, bad) for table, (good, bad) in counts.items()]
     return spark.createDataFrame(summary, "table_name string, rows_read long, rows_accepted long, rows_rejected long")
 
 
@@ -86,143 +63,56 @@ def run_import_csv_folder(spark: SparkSession, folder: str, sep: str = ",") -> D
     return import_csv_folder(spark, folder, work_folder(spark, "import_csv_folder"), sep)
 
 
-def reference_levels() -> list[list[str]]:
-    """The tables grouped so that every table comes after the tables its foreign keys name:
-    tables without references first, then their children, and so on."""
-    level: dict[str, int] = {}
-
-    def depth(table: str) -> int:
-        if table not in level:
-            parents = [parent for child, _, parent, _ in REFERENCES if child == table and parent != table]
-            level[table] = 1 + max((depth(p) for p in parents), default=-1)
-        return level[table]
-
-    groups: dict[int, list[str]] = {}
-    for table in TABLES:
-        groups.setdefault(depth(table), []).append(table)
-    return [groups[k] for k in sorted(groups)]
-
-
-def _with_reference_rules(tagged: DataFrame, child: str, parents: dict[str, DataFrame]) -> DataFrame:
-    """``tagged`` with an ``fk_<column>`` rule added for each non-null key naming no parent row."""
-    rules = [F.col("rules")]
-    for i, (table, col, parent, parent_col) in enumerate(REFERENCES):
-        if table != child:
-            continue
-        marker = f"_found{i}"
-        keys = parents[parent].select(F.col(parent_col).alias(col)).distinct().withColumn(marker, F.lit(True))
-        tagged = tagged.join(keys, col, "left")
-        rules.append(F.array_compact(F.array(F.when(F.col(col).isNotNull() & F.col(marker).isNull(), F.lit(f"fk_{col}")))))
-    return tagged.select(*SCHEMAS[child].fieldNames(), reduce(F.array_union, rules).alias("rules"))
-
-
 def import_csv_folder(spark: SparkSession, source: str, target: str, sep: str = ",") -> DataFrame:
     """Load a CSV folder and publish the accepted rows as a snapshot at ``target``; rejected lines
-    go to its quarantine with their reasons. Returns (table_name, rows_loaded, rows_rejected).
+    go to its quarantine as delivered, with their reasons. Returns (table_name, rows_loaded, rows_rejected).
 
-    Parents load before children: a line is rejected when it does not parse, breaks a column
-    rule, or has a foreign key naming no row already loaded into its parent table. Tables of one
-    level of :func:`reference_levels` load side by side. Every line counts, repeats included.
+    A line is rejected when it does not parse, or by the steps of :mod:`peerlytics.operators.admission`.
+    Equal lines share one decision, and every line counts.
     """
-    counts, summary = {}, []
-
-    def load(table: str) -> tuple[str, int, int]:
-        parents = {p: snapshots.read_table(spark, target, p) for _, _, p, _ in REFERENCES if p in counts}
-        tagged = _with_reference_rules(csv.read_tagged(spark, source, table, sep), table, parents)
-        accepted, rejected = _split_and_write(tagged, table, target)
-        return table, accepted, rejected
-
-    for level in reference_levels():
-        for table, accepted, rejected in in_parallel(load, level):
-            counts[table] = accepted
-            summary.append((table, accepted, rejected))
-    snapshots.publish(spark, target, counts)
+    lines = in_parallel(lambda t: materialize(incoming(csv.read_lines(spark, source, t, sep), t), f"lines-{t}"), TABLES)
+    judged = admit(dict(zip(TABLES, lines)))
+    attempt = snapshots.new_attempt(target)
+
+    def write(table: str) -> tuple[str, int, int]:
+        loaded = snapshots.write_table(with_repeats(accepted(judged[table]), table), attempt, table)
+        _write_rejected(judged[table], table, attempt)
+        lost = rejected(judged[table], table).agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+        return table, loaded, lost
+
+    summary = in_parallel(write, TABLES)
+    snapshots.publish(spark, target, attempt, {table: loaded for table, loaded, _ in summary})
     return spark.createDataFrame(summary, "table_name string, rows_loaded long, rows_rejected long")
 
 
-def _reference_rules(current: dict[str, DataFrame], child: str) -> DataFrame:
-    """``current[child]`` with ``rules``: fk_<column> for each non-null key with no parent row."""
-    df = current[child]
-    rules = []
-    for i, (table, col, parent, parent_col) in enumerate(REFERENCES):
-        if table != child:
-            continue
-        marker = f"_found{i}"
-        keys = current[parent].select(F.col(parent_col).alias(col)).distinct().withColumn(marker, F.lit(True))
-        df = df.join(keys, col, "left")
-        rules.append(F.when(F.col(col).isNotNull() & F.col(marker).isNull(), F.lit(f"fk_{col}")))
-    if not rules:
-        return df.withColumn("rules", F.array().cast("array<string>"))
-    return df.select(*SCHEMAS[child].fieldNames(), F.array_compact(F.array(*rules)).alias("rules"))
-
-
-def _flag(df: DataFrame, table: str, broken: F.Column, rule: str) -> DataFrame:
-    return df.select(*SCHEMAS[table].fieldNames(), F.array_compact(F.array(F.when(broken, F.lit(rule)))).alias("rules"))
-
-
-def _guard_p2p(p2p: DataFrame) -> DataFrame:
-    first_start = (
-        p2p.where((F.col("p2p_check_status") == STATUS_START) & F.col("check_id").isNotNull())
-        .groupBy("check_id")
-        .agg(F.min("id").alias("_first_start"))
-    )
-    joined = p2p.join(first_start, "check_id", "left")
-    verdict = F.col("p2p_check_status").isin(STATUS_SUCCESS, STATUS_FAILURE)
-    broken = verdict & (F.col("_first_start").isNull() | (F.col("_first_start") >= F.col("id")))
-    return _flag(joined, "p2p", broken, "verdict_without_start")
-
-
-def _guard_verter(verter: DataFrame, p2p: DataFrame) -> DataFrame:
-    passed = p2p.where(F.col("p2p_check_status") == STATUS_SUCCESS).select("check_id").distinct().withColumn("_passed", F.lit(True))
-    first_start = (
-        verter.where((F.col("verter_check_status") == STATUS_START) & F.col("check_id").isNotNull())
-        .groupBy("check_id")
-        .agg(F.min("id").alias("_first_start"))
-    )
-    joined = verter.join(passed, "check_id", "left").join(first_start, "check_id", "left")
-    verdict = F.col("verter_check_status").isin(STATUS_SUCCESS, STATUS_FAILURE)
-    no_start = verdict & (F.col("_first_start").isNull() | (F.col("_first_start") >= F.col("id")))
-    return joined.select(
-        *SCHEMAS["verter"].fieldNames(),
-        F.array_compact(
-            F.array(
-                F.when(F.col("_passed").isNull(), F.lit("no_p2p_success")),
-                F.when(no_start, F.lit("verdict_without_start")),
-            )
-        ).alias("rules"),
-    )
-
-
-def _guard_xp_cap(xp: DataFrame, checks: DataFrame, tasks: DataFrame) -> DataFrame:
-    caps = checks.select(F.col("id").alias("check_id"), "task_name").join(
-        tasks.select(F.col("name").alias("task_name"), "max_xp"), "task_name"
-    )
-    joined = xp.join(caps.select("check_id", "max_xp"), "check_id", "left")
-    return _flag(joined, "xp", F.coalesce(F.col("num_xp_received") > F.col("max_xp"), F.lit(False)), "xp_over_cap")
-
-
-def _guard_xp_eligible(xp: DataFrame, db: SchoolTables) -> DataFrame:
-    from peerlytics.operators.outcomes import eligible_checks
-
-    ok = eligible_checks(db).withColumn("_eligible", F.lit(True))
-    joined = xp.join(ok, "check_id", "left")
-    return _flag(joined, "xp", F.col("_eligible").isNull(), "check_not_passed")
-
-
-class _Run:
-    """Bookkeeping of one nightly run: current tables, and rejected rows per table."""
-
-    def __init__(self, spark: SparkSession, target: str):
-        self.spark = spark
-        self.target = target
-        self.rejected: dict[str, list[DataFrame]] = {t: [] for t in TABLES}
-
-    def settle(self, table: str, tagged: DataFrame) -> DataFrame:
-        """Keep the accepted rows (checkpointed to cut the lineage), remember the rejected ones."""
-        tagged = materialize(tagged)
-        ok = F.size("rules") == 0
-        self.rejected[table].append(_quarantine_rows(tagged.where(~ok), table))
-        return tagged.where(ok).select(*SCHEMAS[table].fieldNames())
+def import_full_dump(spark: SparkSession, db: SchoolTables, source: str, target: str, sep: str = ",") -> DataFrame:
+    """Add the new, valid rows of a full CSV dump to the stored tables ``db`` and publish both at ``target``.
+
+    The dump holds every table but the points ledger, which follows the added reviews: each added P2P Start
+    earns its reviewer one point from the checked peer. Stored rows are not judged again, and importing a
+    dump twice adds nothing. Only new rows and the ledger are written. Returns (table_name, already_stored,
+    added, rejected) in distinct rows; for the ledger, ``added`` counts new pairs.
+    """
+    delivered = [t for t in TABLES if t != "transferred_points"]
+    lines = in_parallel(lambda t: materialize(incoming(csv.read_lines(spark, source, t, sep), t), f"lines-{t}"), delivered)
+    judged = admit(
+        {t: new.unionByName(incoming(db.table(t), t, stored=True)) for t, new in zip(delivered, lines)}, self_reviews=False)
+    added = {t: accepted(judged[t]).where("not stored").select(*SCHEMAS[t].fieldNames()) for t in delivered}
+    points = materialize(counted_starts(added["p2p"], accepted(judged["checks"])), "points")
+    pairs = db.transferred_points.select(F.col(REVIEWER).alias("checking_peer"), F.col(REVIEWED).alias("checked_peer"))
+    created = points.join(pairs, ["checking_peer", "checked_peer"], "left_anti").count()
+    snapshots.publish_tables(
+        spark, db.append(**added).with_tables(transferred_points=post_points(db.transferred_points, points)), target,
+        reduce(lambda a, b: a.unionByName(b), [rejected(judged[t], t).select(F.lit(t).alias("table_name"), "*") for t in delivered]))
+
+    ok = F.size("rules") == 0
+    counts = [
+        judged[t].agg(F.count_if(F.col("stored") & (F.col("copies") > 0)).alias("already_stored"),
+                      F.count_if(~F.col("stored") & ok).alias("added"), F.count_if(~F.col("stored") & ~ok).alias("rejected"))
+        .select(F.lit(t).alias("table_name"), "*") for t in delivered
+    ]
+    ledger = spark.createDataFrame([("transferred_points", 0, created, 0)], "table_name string, already_stored long, added long, rejected long")
+    return reduce(lambda a, b: a.unionByName(b), counts, ledger)
 
 
 def nightly_refresh(spark: SparkSession, source: str, target: str, partition_dates: bool = True) -> DataFrame:
@@ -231,49 +121,35 @@ def nightly_refresh(spark: SparkSession, source: str, target: str, partition_dat
 
     With ``partition_dates`` (the default), the gate log and the checks are published in one
     folder per date, so reports filtered on a day or a date range read only those folders.
-
-    Validations run in order - columns and keys, references (parents first), review order,
-    autotest order, XP cap, XP eligibility - each on the rows the earlier steps accepted, so a
-    rejected row never supports a later one.
     """
-    run = _Run(spark, target)
     raw = load_tables(spark, source)
-    current = dict(zip(TABLES, in_parallel(lambda t: run.settle(t, tag_rows(raw.table(t), t)), TABLES)))
-    for level in reference_levels()[1:]:
-        settled = in_parallel(lambda t: run.settle(t, _reference_rules(current, t)), level)
-        current.update(zip(level, settled))
-    current["p2p"] = run.settle("p2p", _guard_p2p(current["p2p"]))
-    current["verter"] = run.settle("verter", _guard_verter(current["verter"], current["p2p"]))
-    current["xp"] = run.settle("xp", _guard_xp_cap(current["xp"], current["checks"], current["tasks"]))
-    db = SchoolTables(**current)
-    current["xp"] = run.settle("xp", _guard_xp_eligible(current["xp"], db))
-    db = SchoolTables(**current)
-
-    outputs = {t: current[t] for t in TABLES}
-    outputs["check_outcomes"] = check_outcomes(db)
-    counts = dict(
-        zip(outputs, in_parallel(lambda t: snapshots.write_table(outputs[t], target, t, partition_dates), list(outputs)))
-    )
-
-    def quarantine(table: str) -> int:
-        bad = reduce(lambda a, b: a.unionByName(b), run.rejected[table])
-        return snapshots.write_table(bad, f"{target}/{snapshots.QUARANTINE}", f"table_name={table}")
-
-    in_parallel(quarantine, TABLES)
-    return snapshots.publish(spark, target, counts)
+    judged = admit({t: incoming(raw.table(t), t) for t in TABLES}, tag_at_once)
+    outputs = {t: accepted(judged[t]).select(*SCHEMAS[t].fieldNames()) for t in TABLES}
+    outputs["check_outcomes"] = check_outcomes(SchoolTables(**outputs))
+    attempt = snapshots.new_attempt(target)
+    counts = in_parallel(lambda t: snapshots.write_table(outputs[t], attempt, t, partition_dates), outputs)
+    in_parallel(lambda t: _write_rejected(judged[t], t, attempt), TABLES)
+    return snapshots.publish(spark, target, attempt, dict(zip(outputs, counts)))
 
 
 def run_nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return nightly_refresh(spark, folder, work_folder(spark, "nightly_refresh"))
 
 
-def publish_bundle(spark: SparkSession, db: SchoolTables, target: str, decisions: DataFrame | None = None) -> DataFrame:
-    """Write a bundle as a snapshot at ``target``; rejected decisions go to its quarantine.
-    Returns the manifest."""
-    counts = dict(zip(TABLES, in_parallel(lambda t: snapshots.write_table(db.table(t), target, t), TABLES)))
-    if decisions is not None:
-        decisions.where(~F.col("accepted")).write.mode("errorifexists").parquet(f"{target}/{snapshots.QUARANTINE}")
-    return snapshots.publish(spark, target, counts)
+def publish_decided(
+    spark: SparkSession, db: SchoolTables, decisions: DataFrame, target: str, given: DataFrame | None = None
+) -> DataFrame:
+    """Publish the tables ``db`` that a write job returned, and return its ``decisions`` as stored.
+
+    The quarantine gets the rejected decisions, with the commands or rows in ``given`` that they judge
+    (matched on the columns that both have).
+    """
+    decisions = materialize(decisions, "decisions")
+    bad = decisions.where(~F.col("accepted"))
+    if given is not None:
+        bad = bad.join(given, [c for c in given.columns if c in bad.columns], "left")
+    snapshots.publish_tables(spark, db, target, bad)
+    return decisions
 
 
 def append_batch(
@@ -285,36 +161,68 @@ def append_batch(
     target: str,
     on_error: str = "quarantine",
 ) -> DataFrame:
-    """Guarded append of a batch, published as a new snapshot at ``target``.
+    """Guarded append of a batch, published as a new snapshot at ``target``. Only the new rows are written.
 
     ``on_error`` is ``"quarantine"`` (rejected rows are kept apart with their rule) or ``"raise"``
-    (any rejection fails the job before anything is written). Returns the decisions as written.
+    (any rejection fails the job before anything is published). Returns the decisions.
     """
-    from peerlytics.operators.writes import guarded_append, raise_on_rejection
-
+    if on_error not in ("quarantine", "raise"):
+        raise ValueError("on_error must be 'quarantine' or 'raise'")
     new_db, decisions = guarded_append(db, p2p, verter, xp)
-    decisions = materialize(decisions)
     if on_error == "raise":
+        decisions = materialize(decisions, "decisions")
         raise_on_rejection(decisions)
-    elif on_error != "quarantine":
-        raise ValueError("on_error must be 'quarantine' or 'raise'")
-    decisions.write.mode("errorifexists").parquet(f"{target}/_decisions")
-    publish_bundle(spark, new_db, target, decisions)
-    return spark.read.parquet(f"{target}/_decisions")
+    rows = [
+        df.distinct().select(F.lit(table).alias("table_name"), "id", F.to_json(F.struct(*df.columns)).alias("row"))
+        for table, df in (("p2p", p2p), ("verter", verter), ("xp", xp))
+    ]
+    return publish_decided(spark, new_db, decisions, target, reduce(lambda a, b: a.unionByName(b), rows))
+
+
+def add_review_points(spark: SparkSession, db: SchoolTables, new_p2p: DataFrame, target: str) -> DataFrame:
+    """Add one point per new P2P Start to the ledger and publish it, one row per ordered pair, with the
+    other tables as stored. Returns (checking_peer, checked_peer, num_transferred_points)."""
+    ledger = post_points(db.transferred_points, counted_starts(new_p2p, db.checks))
+    snapshots.publish_tables(spark, db.with_tables(transferred_points=ledger), target)
+    return update_points_ledger(snapshots.read_snapshot(spark, target).transferred_points, new_p2p.limit(0), db.checks)
+
+
+def run_admit_checks(spark: SparkSession, folder: str, on_error: str = "quarantine") -> DataFrame:
+    """Fill the checks table through the prerequisite guard and publish it with the other tables.
+
+    ``on_error="raise"`` fails on a rejection instead of keeping it apart. Returns (check_id, accepted, rule).
+    """
+    db = load_tables(spark, folder)
+    judged = materialize(admit_checks(db), "admitted-checks")
+    decisions = judged.select(F.col("id").alias("check_id"), F.col("rule").isNull().alias("accepted"), "rule")
+    if on_error == "raise":
+        raise_on_rejection(decisions)
+    kept = judged.where("rule is null").select(*SCHEMAS["checks"].fieldNames())
+    snapshots.publish_tables(spark, db.with_tables(checks=kept), work_folder(spark, "admit_checks"), judged.where("rule is not null"))
+    return decisions
+
+
+def run_repair_name_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair names that miss their peer or task only by letter case or outer spaces, and publish all tables.
+
+    Returns (table_name, column_name, old_value, new_value, row_count) per broken name; ``new_value`` is
+    null where no single peer or task matches.
+    """
+    db = load_tables(spark, folder)
+    broken = materialize(broken_names(db), "broken-names")
+    snapshots.publish_tables(spark, repair_names(db, broken), work_folder(spark, "repair_name_references"))
+    return broken
 
 
 def run_record_xp(spark: SparkSession, folder: str) -> DataFrame:
     """Record the waiting XP awards of the table ``xp_commands``.
 
-    Publishes the stored and the new XP rows as a new snapshot of ``xp``, with the rejected awards and
-    their rules in its quarantine. Returns (seq, accepted, rule, check_id, xp_id).
+    Publishes the new XP rows beside the stored tables, with the rejected awards and their rules in the
+    quarantine. Returns (seq, accepted, rule, check_id, xp_id).
     """
     db = load_tables(spark, folder)
     decided = materialize(award_xp(db, spark.read.parquet(f"{folder}/xp_commands.parquet")), "xp-awards")
     new = decided.where("accepted").select(
         F.col("xp_id").alias("id"), "check_id", F.col("num_xp").alias("num_xp_received"))
-    target = work_folder(spark, "record-xp")
-    snapshots.write_table(decided.where("not accepted"), f"{target}/{snapshots.QUARANTINE}", "table_name=xp_commands")
-    rows = snapshots.write_table(db.xp.unionByName(new), target, "xp")
-    snapshots.publish(spark, target, {"xp": rows})
+    snapshots.publish_tables(spark, db.append(xp=new), work_folder(spark, "record-xp"), decided.where("not accepted"))
     return decided.select("seq", "accepted", "rule", "check_id", "xp_id")

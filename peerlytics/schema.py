@@ -142,6 +142,12 @@ SELF_REFERENCES: dict[str, tuple[str, str, str]] = {
 # Status column of the two stage tables.
 STATUS_COLUMNS: dict[str, str] = {"p2p": "p2p_check_status", "verter": "verter_check_status"}
 
+# Columns that name one stage event of a check: no two events may share them.
+STAGE_KEYS: dict[str, list[str]] = {
+    "p2p": ["check_id", "checking_peer_nickname", "p2p_check_status"],
+    "verter": ["check_id", "verter_check_status"],
+}
+
 # CSV file stem of each table.
 FILE_STEMS: dict[str, str] = {
     "peers": "peers",

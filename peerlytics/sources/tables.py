@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,11 @@ from peerlytics.schema import SCHEMAS, TABLES
 
 @dataclass(frozen=True)
 class SchoolTables:
-    """The ten school tables as lazy DataFrames. Immutable: writes return a new bundle."""
+    """The ten school tables as lazy DataFrames. Immutable: writes return a new bundle.
+
+    ``files`` names where a table's rows are stored, as long as none of them changed, and ``added`` holds
+    rows appended since, so that a bundle can be published by writing only what is new.
+    """
 
     peers: DataFrame
     tasks: DataFrame
@@ -24,15 +29,26 @@ class SchoolTables:
     recommendations: DataFrame
     xp: DataFrame
     time_tracking: DataFrame
+    files: dict[str, list[str]] = field(default_factory=dict)
+    added: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def with_tables(self, **changed: DataFrame) -> "SchoolTables":
-        return replace(self, **changed)
+        """The bundle with whole tables replaced."""
+        files = {t: f for t, f in self.files.items() if t not in changed}
+        added = {t: df for t, df in self.added.items() if t not in changed}
+        return replace(self, files=files, added=added, **changed)
+
+    def append(self, **rows: DataFrame) -> "SchoolTables":
+        """The bundle with rows appended to tables."""
+        added = {t: self.added[t].unionByName(df) if t in self.added else df for t, df in rows.items()}
+        tables = {t: self.table(t).unionByName(df) for t, df in rows.items()}
+        return replace(self, added=self.added | added, **tables)
 
-    def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+    def items(self) -> list[tuple[str, DataFrame]]:
+        return [(name, self.table(name)) for name in TABLES]
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -58,17 +74,26 @@ def create_tables(spark: SparkSession, sources: dict[str, DataFrame]) -> SchoolT
     return SchoolTables(**built)
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one table stored as ``<folder>/<table>.parquet`` (a file or a folder of files)."""
-    # Declared column order, also for a table stored in date folders (read with the date last).
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder.rstrip('/')}/{table}.parquet").select(
-        *SCHEMAS[table].fieldNames()
-    )
+def read_files(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+    """The rows of ``table`` stored at ``paths``, in declared column order (a table stored in date folders
+    is read with its date last)."""
+    parts = [spark.read.schema(SCHEMAS[table]).parquet(path).select(*SCHEMAS[table].fieldNames()) for path in paths]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def open_tables(spark: SparkSession, files: dict[str, list[str]]) -> SchoolTables:
+    """The ten tables stored at ``files``. Nothing is read until used."""
+    return SchoolTables(**{table: read_files(spark, table, files[table]) for table in TABLES}, files=dict(files))
+
+
+def stored_files(folder: str) -> dict[str, list[str]]:
+    """Where a folder of tables keeps each of them: ``<folder>/<table>.parquet``, a file or a folder."""
+    return {table: [f"{folder.rstrip('/')}/{table}.parquet"] for table in TABLES}
 
 
 def load_tables(spark: SparkSession, folder: str) -> SchoolTables:
-    """Read the ten tables of a folder with their declared schemas. Nothing is read until used."""
-    return SchoolTables(**{name: read_table(spark, folder, name) for name in TABLES})
+    """Read the ten tables of a folder with their declared schemas."""
+    return open_tables(spark, stored_files(folder))
 
 
 def write_tables(db: SchoolTables, folder: str) -> None:

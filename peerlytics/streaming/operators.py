@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlytics.functions.columns import day_key, seconds_away_of, violations
-from peerlytics.operators.outcomes import outcome_of, stage_flags
+from peerlytics.operators.outcomes import flags_by_check, outcome_of, stage_events, stage_flags
+from peerlytics.operators.reports import daily_totals
 from peerlytics.schema import STATE_ENTRY, STATE_EXIT, STATUS_START
 from peerlytics.streaming import sinks
 
@@ -118,3 +119,26 @@ def time_away_updates(time_tracking: DataFrame) -> DataFrame:
 def time_away_view(spark: SparkSession, sink: str) -> DataFrame:
     """Current seconds away per peer-day with at least one completed absence."""
     return sinks.latest(spark, sink, ["peer", "day"], TIME_AWAY_SCHEMA).where(F.col("seconds_away").isNotNull())
+
+
+def check_day_updates(checks: DataFrame, p2p: DataFrame, verter: DataFrame) -> DataFrame:
+    """Changed per-check stage flags with the check's ``day``, which is null while only stage rows have
+    arrived. Checks join the stage events as rows of one aggregation, so neither waits for the other."""
+    events = stage_events(p2p, verter).withColumn("day", F.lit(None).cast("date")).unionByName(
+        checks.select(F.col("id").alias("check_id"), F.col("check_date").alias("day")), allowMissingColumns=True)
+    return flags_by_check(events, F.max("day").alias("day"))
+
+
+def visitor_updates(time_tracking: DataFrame) -> DataFrame:
+    """Each (day, peer) once, at the peer's first entry of the day; a null peer keeps the day."""
+    entries = time_tracking.where(F.col("state") == STATE_ENTRY)
+    return entries.select(F.col("date").alias("day"), F.col("peer_nickname").alias("peer"), F.lit(True).alias("seen")).dropDuplicates(
+        ["day", "peer"])
+
+
+def daily_summary_view(spark: SparkSession, checks_sink: str, visitors_sink: str, xp: DataFrame) -> DataFrame:
+    """Current daily summary from the sinks of the two streams above and the awards in ``xp``."""
+    checks = sinks.latest(spark, checks_sink, ["check_id"], f"{FLAGS_SCHEMA}, day date").where("day is not null").select(
+        "check_id", "day", outcome_of().alias("outcome"))
+    visits = sinks.latest(spark, visitors_sink, ["day", "peer"], "day date, peer string, seen boolean")
+    return daily_totals(checks, xp, visits)

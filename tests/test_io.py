@@ -11,11 +11,14 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from peerlytics.plans.pipelines import import_csv_folder, load_school_tables, nightly_refresh, reference_levels
-from peerlytics.schema import TABLES
+from peerlytics.operators import validation
+from peerlytics.plans.pipelines import import_csv_folder, import_full_dump, load_school_tables, nightly_refresh
+from peerlytics.schema import PRIMARY_KEYS, TABLES
+from peerlytics.session import materialize
 from peerlytics.sources import csv, snapshots
-from peerlytics.sources.tables import load_tables
+from peerlytics.sources.tables import load_tables, read_files, write_tables
 from tests.conftest import data_dir
 from tests.helpers import rows, tables_from_rows
 
@@ -44,10 +47,18 @@ def test_csv_round_trip(spark, sep):
     assert sorted(os.listdir(f"{folder}/out")) == sorted(
         ["peers", "tasks", "checks", "p2p", "verter", "transferredpoints", "friends", "recommendations", "xp", "timetracking"]
     )
-    back = csv.import_csv(spark, f"{folder}/out", sep)
-    assert back.rejected.count() == 0
     for table in TABLES:
-        assert rows(back.tables.table(table)) == rows(db.table(table)), table
+        back = csv.read_lines(spark, f"{folder}/out", table, sep)
+        assert back.where("problem is not null").count() == 0
+        assert rows(back.drop("problem")) == rows(db.table(table)), table
+
+
+@pytest.mark.parametrize("sep", [",", ";"])
+def test_odd_tables_survive_a_csv_round_trip(spark, scratch, sep):
+    db = load_tables(spark, data_dir("odd"))
+    csv.export_csv(db, f"{scratch}/out", sep)
+    for table in TABLES:
+        assert rows(csv.read_lines(spark, f"{scratch}/out", table, sep).drop("problem")) == rows(db.table(table)), table
 
 
 def test_csv_times_are_text(spark):
@@ -58,29 +69,110 @@ def test_csv_times_are_text(spark):
     assert "00:00:00" in text and "23:59:59" in text
 
 
-def test_csv_import_rejects_malformed_lines(spark):
-    folder = tempfile.mkdtemp(prefix="peerlytics-csv-")
-    for stem in ("peers", "tasks", "checks", "verter", "transferredpoints", "friends", "recommendations", "xp"):
-        os.makedirs(f"{folder}/{stem}")
-    os.makedirs(f"{folder}/p2p")
-    os.makedirs(f"{folder}/timetracking")
-    with open(f"{folder}/p2p/part-0.csv", "w") as out:
-        out.write("1,1,ann,Start,10:00:00\n2,1,ann,Success,25:00:00\n3,x,ann,Start,10:00:00\n4,1,ann,Done,10:00:00\n")
-    with open(f"{folder}/timetracking/part-0.csv", "w") as out:
-        out.write("1,ann,2024-03-01,09:00:00,1\n2,ann,2024-13-01,09:00:00,1\n3,ann,2024-03-01,9:00,1\n")
-    got = csv.import_csv(spark, folder, ",")
-    assert rows(got.tables.p2p) == Counter({(1, 1, "ann", "Start", 36000): 1})
-    assert rows(got.tables.time_tracking) == Counter({(1, "ann", D1, 32400, 1): 1})
-    rules = {(r.table_name, tuple(sorted(r.rules))) for r in got.rejected.collect()}
-    assert rules == {
-        ("p2p", ("malformed_time",)),
-        ("p2p", ("malformed_check_id",)),
-        ("p2p", ("bad_status",)),
-        ("time_tracking", ("malformed_date",)),
-        ("time_tracking", ("malformed_time",)),
+STEMS = ("peers", "tasks", "checks", "p2p", "verter", "transferredpoints", "friends", "recommendations", "xp", "timetracking")
+
+
+def _csv_folder(folder: str, **lines: str) -> str:
+    for stem in STEMS:
+        os.makedirs(f"{folder}/in/{stem}")
+        with open(f"{folder}/in/{stem}/part-0.csv", "w") as out:
+            out.write(lines.get(stem, ""))
+    return f"{folder}/in"
+
+
+def test_malformed_lines_are_kept_as_delivered(spark, scratch):
+    source = _csv_folder(
+        scratch,
+        peers="ann,\nbob,\n",
+        p2p="1,,ann,Start,10:00:00\n2,,ann,Success,25:00:00\n3,x,ann,Start,10:00:00\n4,,ann,Done,10:00:00\n",
+        timetracking="1,ann,2024-03-01,09:00:00,1\n2,ann,2024-13-01,09:00:00,1\n3,ann,2024-03-01,9:00,1\n"
+                     "4,ann,2024-03-01,09:00:00,1,more\n5,ann,2024-03-01\n",
+        xp="7,1\n",
+    )
+    summary = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in import_csv_folder(spark, source, f"{scratch}/snap").collect()}
+    assert summary["p2p"] == (1, 3) and summary["time_tracking"] == (1, 4) and summary["peers"] == (2, 0) and summary["xp"] == (0, 1)
+    kept = {(r.table_name, r.row, tuple(r.rules)) for r in snapshots.read_quarantine(spark, f"{scratch}/snap").collect()}
+    assert kept == {
+        ("p2p", '{"id":"2","checking_peer_nickname":"ann","p2p_check_status":"Success","time":"25:00:00"}', ("malformed_time",)),
+        ("p2p", '{"id":"3","check_id":"x","checking_peer_nickname":"ann","p2p_check_status":"Start","time":"10:00:00"}', ("malformed_check_id",)),
+        ("p2p", '{"id":4,"checking_peer_nickname":"ann","p2p_check_status":"Done","time":36000}', ("bad_status",)),
+        ("time_tracking", '{"id":"2","peer_nickname":"ann","date":"2024-13-01","time":"09:00:00","state":"1"}', ("malformed_date",)),
+        ("time_tracking", '{"id":"3","peer_nickname":"ann","date":"2024-03-01","time":"9:00","state":"1"}', ("malformed_time",)),
+        ("time_tracking", "4,ann,2024-03-01,09:00:00,1,more", ("field_count",)),
+        ("time_tracking", "5,ann,2024-03-01", ("field_count",)),
+        ("xp", "7,1", ("field_count",)),
     }
-    summary = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in got.summary.collect()}
-    assert summary["p2p"] == (1, 3) and summary["time_tracking"] == (1, 2) and summary["peers"] == (0, 0)
+
+
+def _survivors(db, steps):
+    """The rows that the validations leave, each applied until it reports nothing more."""
+    for step in steps:
+        while True:
+            bad = materialize(step(db).select("table_name", F.col("row_key").alias("_key")).distinct())
+            tables = {r.table_name for r in bad.select("table_name").distinct().collect()}
+            if not tables:
+                break
+            db = db.with_tables(**{
+                t: materialize(db.table(t).join(
+                    bad.where(F.col("table_name") == t).select("_key"), F.col(PRIMARY_KEYS[t]).cast("string") == F.col("_key"), "left_anti"))
+                for t in tables
+            })
+    return db
+
+
+GUARDS = [
+    validation.validate_references, validation.validate_review_order, validation.validate_autotest_order,
+    validation.validate_xp_cap, validation.validate_xp_eligibility,
+]
+
+
+def test_import_keeps_what_the_validations_leave(spark, scratch):
+    db = load_tables(spark, data_dir("odd"))
+    csv.export_csv(db, f"{scratch}/in")
+    summary = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in import_csv_folder(spark, f"{scratch}/in", f"{scratch}/snap").collect()}
+    want = _survivors(db, [validation.validate_columns, validation.validate_keys, *GUARDS])
+    got = snapshots.read_snapshot(spark, f"{scratch}/snap")
+    for table in TABLES:
+        assert rows(got.table(table)) == rows(want.table(table)), table
+        assert summary[table] == (want.table(table).count(), db.table(table).count() - want.table(table).count())
+
+
+def test_refresh_keeps_what_the_validations_leave_and_runs_again(spark, scratch):
+    source = data_dir("odd")
+    load_school_tables(spark, source, f"{scratch}/loaded")
+    want = _survivors(snapshots.read_snapshot(spark, f"{scratch}/loaded"), GUARDS)
+    # A stopped run leaves files but publishes nothing; the next run with the same target is not disturbed.
+    snapshots.write_table(want.peers, snapshots.new_attempt(f"{scratch}/snap"), "peers")
+    for _ in range(2):
+        counts = {r.table_name: r.row_count for r in nightly_refresh(spark, source, f"{scratch}/snap").collect()}
+        got = snapshots.read_snapshot(spark, f"{scratch}/snap")
+        for table in TABLES:
+            assert rows(got.table(table)) == rows(want.table(table)), table
+            assert counts[table] == want.table(table).count()
+
+
+def test_a_dump_adds_only_what_is_new(spark, scratch):
+    checks = [(1, "ann", "C1_a", D1), (2, "bob", "C1_a", D1)]
+    db = tables_from_rows(
+        spark, peers=[("ann", None), ("bob", None)], tasks=[("C1_a", None, 100)], checks=checks[:1],
+        p2p=[(1, 1, "bob", "Start", 0)], transferred_points=[(5, "bob", "ann", 1), (9, "ann", None, 2)])
+    write_tables(db, f"{scratch}/stored")
+    source = _csv_folder(
+        scratch, peers="ann,\nbob,\n", tasks="C1_a,,100\n", checks="1,ann,C1_a,2024-03-01\n2,bob,C1_a,2024-03-01\n",
+        # 3 reviews themselves, 5 takes a stored id, 6 the stage of event 1; 4 and 7 are new, and 7 comes twice.
+        p2p="1,1,bob,Start,00:00:00\n2,1,bob,Success,00:10:00\n3,2,bob,Start,00:00:00\n4,2,ann,Start,00:00:00\n"
+            "1,2,ann,Failure,00:00:00\n6,1,bob,Start,01:00:00\n7,2,ann,Success,01:00:00\n7,2,ann,Success,01:00:00\n",
+        xp="1,1,50\n2,2,101\n")
+    first = import_full_dump(spark, load_tables(spark, f"{scratch}/stored"), source, f"{scratch}/snap")
+    assert {tuple(r) for r in first.collect()} == {
+        ("peers", 2, 0, 0), ("tasks", 1, 0, 0), ("checks", 1, 1, 0), ("p2p", 1, 3, 3), ("verter", 0, 0, 0), ("xp", 0, 1, 1),
+        ("friends", 0, 0, 0), ("recommendations", 0, 0, 0), ("time_tracking", 0, 0, 0), ("transferred_points", 0, 1, 0)}
+    after = snapshots.read_snapshot(spark, f"{scratch}/snap")
+    assert rows(after.transferred_points) == Counter({(5, "bob", "ann", 1): 1, (9, "ann", None, 2): 1, (10, "ann", "bob", 1): 1})
+    # Stored files are named again, not copied.
+    assert after.files["p2p"][0] == f"{scratch}/stored/p2p.parquet" and len(after.files["p2p"]) == 2
+    again = import_full_dump(spark, after, source, f"{scratch}/snap")
+    assert all(r.added == 0 for r in again.collect())
 
 
 def test_load_school_tables_splits_every_distinct_row(spark):
@@ -94,7 +186,7 @@ def test_load_school_tables_splits_every_distinct_row(spark):
         assert s.rows_read == raw.table(table).distinct().count()
         assert s.rows_accepted + s.rows_rejected == s.rows_read
         assert snap.table(table).count() == s.rows_accepted
-    quarantine = spark.read.parquet(f"{target}/{snapshots.QUARANTINE}")
+    quarantine = snapshots.read_quarantine(spark, target)
     assert quarantine.where("size(rules) = 0").count() == 0
     assert quarantine.count() == sum(s.rows_rejected for s in summary.values())
 
@@ -106,7 +198,7 @@ def test_load_rejects_every_row_sharing_a_key(spark):
         df.write.parquet(f"{folder}/{name}.parquet")
     summary = {r.table_name: tuple(r)[1:] for r in load_school_tables(spark, folder, f"{folder}/snap").collect()}
     assert summary["peers"] == (4, 1, 3)
-    rejected = {(r.row, tuple(r.rules)) for r in spark.read.parquet(f"{folder}/snap/_quarantine").collect()}
+    rejected = {(r.row, tuple(r.rules)) for r in snapshots.read_quarantine(spark, f"{folder}/snap").collect()}
     assert ('{"nickname":"' + "x" * 51 + '"}', ("too_long",)) in rejected
     assert sum(1 for _, rules in rejected if rules == ("duplicate_key",)) == 2
 
@@ -123,14 +215,6 @@ def test_nightly_refresh_is_repeatable(spark):
         assert rows(one.table(table)) == rows(two.table(table))
 
 
-def test_reference_levels_put_parents_first():
-    assert reference_levels() == [
-        ["peers", "tasks"],
-        ["checks", "transferred_points", "friends", "recommendations", "time_tracking"],
-        ["p2p", "verter", "xp"],
-    ]
-
-
 def test_import_csv_folder_loads_parents_first(spark):
     folder = tempfile.mkdtemp(prefix="peerlytics-csv-")
     lines = {
@@ -161,7 +245,7 @@ def test_date_partitioned_snapshot_prunes_date_filters(spark):
     source = data_dir("sf0.001")
     target = tempfile.mkdtemp(prefix="peerlytics-nightly-") + "/snap"
     nightly_refresh(spark, source, target, partition_dates=True)
-    assert any(name.startswith("date=") for name in os.listdir(f"{target}/time_tracking"))
+    assert any("/date=" in name for name in snapshots.read_snapshot(spark, target).time_tracking.inputFiles())
     snap = snapshots.read_snapshot(spark, target)
     assert snap.time_tracking.columns == ["id", "peer_nickname", "date", "time", "state"]
     day = snap.time_tracking.agg({"date": "max"}).collect()[0][0]
@@ -180,7 +264,7 @@ def test_a_written_table_reports_the_rows_that_it_stores(spark, scratch, dates):
     from peerlytics.sources import snapshots
 
     checks = spark.sql("SELECT id, 'a' AS peer_nickname, 't' AS task_name, date_add(DATE'2024-01-01', cast(id % 5 AS int)) AS check_date FROM range(1000)")
-    assert snapshots.write_table(checks, scratch, "checks", dates) == 1000 == snapshots.read_table(spark, scratch, "checks").count()
+    assert snapshots.write_table(checks, scratch, "checks", dates) == 1000 == read_files(spark, "checks", [f"{scratch}/checks"]).count()
 
 
 def test_a_null_time_stays_null(spark):
