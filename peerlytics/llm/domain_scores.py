@@ -4,6 +4,11 @@ A target model is learned from documents that are labelled good, a background mo
 have the same vocabulary, order and smoothing, and differ only in their counts. A document's score is
 the mean loss for each word under the background model less that under the target model: the higher,
 the more the text reads like the target and unlike the rest.
+
+Every word and word pair of the corpus is counted, so the models grow with it and no process holds
+them. Documents are dealt into blocks, and the range of hashes into slices. A block sends its different
+words and pairs to their slices, with its counts; a slice adds up what all blocks sent and answers each
+with the totals. However common a pair is, a block asks for it once.
 """
 
 from __future__ import annotations
@@ -19,51 +24,76 @@ from peerlytics.llm.common import bounded, read_table
 from peerlytics.llm.words import WordHasher, mix, row_runs
 from peerlytics.session import materialize
 
-#: Words in the vocabulary; all others count as one more. Counts of word pairs are kept in so many slots.
-VOCABULARY, SLOTS = 1 << 15, 1 << 20
-#: Slots in a row of a partial count table.
-PART = 1 << 14
+#: Words in a block of documents; slices of the hashes for so many words of the corpus.
+BLOCK_WORDS, SLICES, SLICED_WORDS = 1 << 20, 1024, 1 << 32
 #: Weight of the word pair against the single word, and a count that every word has beforehand.
 PAIR_WEIGHT, PRIOR = 0.7, 0.5
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray]]:
-    hasher = WordHasher()
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with their counts in all documents and in those of the target."""
+    hasher, held, n = WordHasher(), [], 0
+
+    def counted() -> pa.RecordBatch:
+        words, count = np.unique(np.concatenate([w for w, _ in held]), return_counts=True)
+        return pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": count, "good": _among(words, np.concatenate([w[g] for w, g in held]))})
+
     for batch in batches:
         for row, data, at in row_runs(batch.column("text")):
-            yield batch, row, *hasher(data, at)
+            words, first = hasher(data, at)
+            good = batch.column("good").slice(row, len(at) - 1).to_numpy(zero_copy_only=False)
+            held.append((words, np.repeat(good, np.diff(first))))
+            n += len(words)
+            if n > 1 << 22:
+                yield counted()
+                held, n = [], 0
+    if held:
+        yield counted()
 
 
-def _ids(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Places in the sorted vocabulary; words outside of it get its length."""
-    if not len(vocabulary):
-        return np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == hashes, at, len(vocabulary))
+def _among(keys: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """How often each of the sorted ``keys`` stands in ``some``, which has no others."""
+    found, n = np.unique(some, return_counts=True)
+    count = np.zeros(len(keys), np.int64)
+    count[np.searchsorted(keys, found)] = n
+    return count
 
 
-def _pairs(ids: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each word (``size`` + 1 at the start of a text), and the slot of the pair."""
-    before = np.concatenate([[size + 1], ids[:-1]]) if len(ids) else ids
-    before[first[:-1][np.diff(first) > 0]] = size + 1
-    return before, (mix((before * (size + 2) + ids).astype(np.uint64)) % np.uint64(SLOTS)).astype(np.int64)
+def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a block and then of each word with the one before it (0 at the start of
+    a text), and the number of words before each text and at the end."""
+    hasher, words, ends = WordHasher(), [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for chunk in texts.chunks:
+        for _, data, at in row_runs(chunk):
+            found, first = hasher(data, at)
+            words.append(found)
+            ends.append(first[1:] + ends[-1][-1])
+    word, first = np.concatenate(words), np.concatenate(ends)
+    pair = word.copy()
+    pair[1:] = mix(word[:-1] * np.uint64(31) + word[1:])
+    pair[first[:-1][np.diff(first) > 0]] = 0
+    return np.concatenate([word, pair]), first
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, n = [], 0
+def _packed(counts: np.ndarray) -> bytes:
+    return pa.compress(counts.astype(np.int64).tobytes(), "zstd", asbytes=True)
 
-    def counted() -> pa.RecordBatch:
-        words, count = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": count})
-
-    for _, _, hashes, _ in _runs(batches):
-        held.append(hashes)
-        n += len(hashes)
-        if n > 1 << 23:
-            yield counted()
-            held, n = [], 0
-    if held:
-        yield counted()
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, n * 8, "zstd", asbytes=True), np.int64)
+
+
+def _answer(requests: pa.Table) -> pa.Table:
+    """The total counts of the words and pairs of a slice, for each block that has them."""
+    keys = [np.frombuffer(x.as_py(), np.uint64) for x in requests["keys"]]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    answers = {"block": requests["block"], "slice": requests["slice"], "size": pa.array([len(k) for k in keys], pa.int64())}
+    for kind in ("n", "good"):
+        counts = np.concatenate([_unpacked(x.as_py(), len(k)) for x, k in zip(requests[kind], keys)])
+        total = np.bincount(at, weights=counts)[at]
+        answers[kind] = pa.array([_packed(x) for x in np.split(total, ends)], pa.binary())
+    return pa.table(answers)
 
 
 def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -74,67 +104,52 @@ def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     word) and ``score`` (their difference). Texts without a word, null ones included, have null losses
     and score 0. Case and punctuation do not count.
 
-    The words of all documents are counted to choose the vocabulary, then all word pairs. The counts of
-    pairs lie in a table of fixed size, so the models do not grow with the corpus.
+    The words are counted first, for the sizes of the models and their vocabulary, which is every word.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
-    common = (texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").toPandas()["word"].to_numpy(np.int64))
-    vocabulary = spark.sparkContext.broadcast(np.sort(common.view(np.uint64)))
-    size = len(common)
-    single = -(-(size + 2) // PART)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of words, then of pairs, for all documents and for those of the target."""
-        table = np.zeros((2, (single * PART) + SLOTS), np.int64)
-        for batch, row, hashes, first in _runs(batches):
-            ids = _ids(hashes, vocabulary.value)
-            _, slots = _pairs(ids, first, size)
-            good = np.repeat(batch.column("good").slice(row, len(first) - 1).to_numpy(zero_copy_only=False), np.diff(first))
-            for kind, chosen in enumerate((slice(None), good)):
-                table[kind, : single * PART] += np.bincount(ids[chosen], minlength=single * PART)
-                table[kind, single * PART :] += np.bincount(slots[chosen], minlength=SLOTS)
-        for part in range(table.shape[1] // PART):
-            yield pa.RecordBatch.from_pydict({"part": [part], "counts": [table[:, part * PART : (part + 1) * PART].tobytes()]})
-
-    def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * PART, np.int64)
-        for batch in parts:
-            for x in batch.column("counts"):
-                total += np.frombuffer(x.as_py(), np.int64)
-        yield pa.RecordBatch.from_pydict({"part": [key[0].as_py()], "counts": [total.tobytes()]})
-
     chosen = bounded(materialize(target.select("doc_id").where("doc_id is not null").distinct().withColumn("good", F.lit(True)), "target"))
-    marked = texts.join(chosen, "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
-    parts = marked.mapInArrow(count, "part long, counts binary").groupBy("part").applyInArrow(add, "part long, counts binary").collect()
-    if not parts:
-        return texts.selectExpr("doc_id", "0L AS n_words", "double(null) AS background_loss", "double(null) AS target_loss", "0D AS score")
-    table = np.concatenate([np.frombuffer(p["counts"], np.int64).reshape(2, PART) for p in sorted(parts, key=lambda p: p["part"])], axis=1)
-    models = spark.sparkContext.broadcast((table[:, : size + 2].astype(np.float32), table[:, single * PART :].astype(np.float32)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = models.value
-        alone = (words + PRIOR) / (words.sum(axis=1, keepdims=True) + PRIOR * words.shape[1])
-        for batch, row, hashes, first in _runs(batches):
-            ids = _ids(hashes, vocabulary.value)
-            before, slots = _pairs(ids, first, size)
-            n = np.diff(first)
-            losses = []
-            for kind in (0, 1):
-                # The first word of a text follows nothing; its pair then counts like a single word.
-                seen = np.where(before <= size, words[kind][np.minimum(before, size)], 0)
-                pair = np.minimum(1, pairs[kind][slots] / np.maximum(seen, 1))
-                weight = PAIR_WEIGHT * seen / (seen + 10)
-                loss = np.concatenate([[0], np.cumsum(-np.log(weight * pair + (1 - weight) * alone[kind][ids]))])
-                with np.errstate(invalid="ignore"):
-                    losses.append((loss[first[1:]] - loss[first[:-1]]) / n)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(row, len(n)), pa.array(n, pa.int64()), *(pa.array(x, pa.float64(), from_pandas=True) for x in losses)],
-                names=["doc_id", "n_words", "background_loss", "target_loss"])
-
+    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("good"))
+    counts = marked.select("text", "good").mapInArrow(_word_counts, "word long, n long, good long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    vocabulary, *totals = (int(x or 0) for x in counts.agg(F.count("*"), F.sum("n"), F.sum("good")).first())
+    slices = SLICES * (1 + totals[0] // SLICED_WORDS)
+    edges = np.array([(i << 64) // slices for i in range(1, slices)], np.uint64)
+
+    def ask(block: pa.Table) -> pa.Table:
+        grams, first = _grams(block["text"])
+        good = np.tile(np.repeat(block["good"].to_numpy(), np.diff(first)), 2)
+        keys, n = np.unique(grams, return_counts=True)
+        among = _among(keys, grams[good])
+        cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+        full = np.flatnonzero(np.diff(cuts))
+        parts = [slice(cuts[i], cuts[i + 1]) for i in full]
+        return pa.table({
+            "slice": pa.array(full, pa.int64()), "block": pa.array([block["block"][0].as_py()] * len(full), pa.int64()),
+            "keys": pa.array([keys[p].tobytes() for p in parts], pa.binary()),
+            "n": pa.array([_packed(n[p]) for p in parts], pa.binary()), "good": pa.array([_packed(among[p]) for p in parts], pa.binary())})
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, first = _grams(block["text"])
+        n = np.diff(first)
+        _, at = np.unique(grams, return_inverse=True)
+        answers = answers.sort_by("slice")
+        losses = []
+        for total, name in zip(totals, ("n", "good")):
+            known = np.concatenate([np.zeros(0, np.int64), *(_unpacked(x.as_py(), size.as_py()) for x, size in zip(answers[name], answers["size"]))])
+            word, pair = np.split(known[at], 2)
+            alone = (word + PRIOR) / (total + PRIOR * vocabulary)
+            # The first word of a text follows nothing, so it counts as a single word.
+            seen = np.concatenate([[0], word[:-1]])[: len(word)]
+            seen[first[:-1][n > 0]] = 0
+            weight = PAIR_WEIGHT * seen / (seen + 10)
+            loss = np.concatenate([[0], np.cumsum(-np.log(weight * pair / np.maximum(seen, 1) + (1 - weight) * alone))])
+            with np.errstate(invalid="ignore"):
+                losses.append(pa.array((loss[first[1:]] - loss[first[:-1]]) / n, pa.float64(), from_pandas=True))
+        return pa.table({"doc_id": block["doc_id"], "n_words": pa.array(n, pa.int64()), "background_loss": losses[0], "target_loss": losses[1]})
+
+    blocks = marked.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, text), {1 + totals[0] // BLOCK_WORDS}L)")).groupBy("block")
+    answers = (blocks.applyInArrow(ask, "slice long, block long, keys binary, n binary, good binary")
+               .groupBy("slice").applyInArrow(_answer, "block long, slice long, size long, n binary, good binary"))
     kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, background_loss double, target_loss double"
-    return texts.mapInArrow(score, kind).withColumn("score", F.expr("coalesce(background_loss - target_loss, 0D)"))
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, kind).withColumn("score", F.expr("coalesce(background_loss - target_loss, 0D)"))
 
 
 def run_domain_scores(spark: SparkSession, folder: str) -> DataFrame:

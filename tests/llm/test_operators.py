@@ -5,6 +5,7 @@ All texts, labels and vectors are made up for these tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -192,6 +193,26 @@ def test_good_prose_scores_above_noise_it_was_not_trained_on(spark):
     assert scores[80] == 0
 
 
+def test_domain_losses_equal_a_plain_count_of_all_words_and_pairs(spark):
+    rng = random.Random(8)
+    texts = [[f"w{int(50_000 * rng.random() ** 2)}" for _ in range(rng.randint(1, 4000))] for _ in range(60)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in domain_scores.domain_scores(table, table.where("doc_id < 20")).collect()}
+    vocabulary = len({w for t in texts for w in t})
+    assert vocabulary > 32_768
+    for name, learned in (("background_loss", texts), ("target_loss", texts[:20])):
+        words, pairs = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip(t, t[1:]))
+        size = words.total() + domain_scores.PRIOR * vocabulary
+        for i, text in enumerate(texts):
+            loss = 0.0
+            for before, word in zip([None, *text], text):
+                seen = words[before]
+                weight = domain_scores.PAIR_WEIGHT * seen / (seen + 10)
+                alone = (words[word] + domain_scores.PRIOR) / size
+                loss -= math.log(weight * pairs[before, word] / max(seen, 1) + (1 - weight) * alone)
+            assert getattr(got[i], name) == pytest.approx(loss / len(text))
+
+
 def test_toxic_clauses(spark, docs):
     stem = [(i, prose(i, 100) + (f" grolm{WORDS[i % 50]} " if i % 4 == 0 else "") + prose(-i, 50)) for i in range(400)]
     table = spark.createDataFrame([*stem, (400, "You are an idiot."), (401, "He said: they called him an idiot"), (402, None), (403, "")], "doc_id long, text string")
