@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each document in the training sequences."""
-    return packing.pack(docs)
+    return packing.pack(docs, deduplicated=True)
 
 
 STAGES = [

@@ -2,7 +2,7 @@
 
 Documents are dealt into shards at random, and each shard is packed by itself, the longest first.
 Open bins stand in the order of their free words. Each bin carries two bitmaps: of the sources and
-of the groups of equal texts that it holds. A document goes to the fullest bin that has room and no
+of the classes of near-copies that it holds. A document goes to the fullest bin that has room and no
 conflict; while a bin conflicts, the search goes on to the next one.
 """
 
@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlytics.llm.common import read_table
+from peerlytics.llm.common import bounded, read_table
 from peerlytics.llm.mixing import word_count
+from peerlytics.llm.near_copies import near_copy_classes
 from peerlytics.session import materialize
 
 #: Words in a sequence, and documents of one source that may share one.
@@ -71,16 +72,23 @@ def _pack(shard: pd.DataFrame) -> pd.DataFrame:
     return shard[["doc_id", "copy", "first_word", "n_words"]].assign(bin_id=shard["shard"] * 2**32 + bins, bin_start=places)
 
 
-def pack(docs: DataFrame) -> DataFrame:
+def pack(docs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """The place of every document in sequences of 2048 words.
 
     Returns ``doc_id``, ``copy`` (tells rows of one doc_id apart), ``first_word`` and ``n_words`` (the
     span of the document's words), ``bin_id`` and ``bin_start`` (its place in the sequence). A longer
     document fills sequences of its own, and its rest is packed. Null and empty texts have a row with
     no words and a null bin. Null sources are a source; rows without a doc_id are packed too.
+
+    Near-copies never share a sequence; of rows without a doc_id, that holds for equal texts. If ``docs``
+    are ``deduplicated``, only rows of one doc_id are copies, whole or shortened, and no others are sought.
     """
-    sizes = materialize(docs.select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("source"), F.xxhash64("text").alias("text_key"),
+    classed = docs.select("doc_id", "source", "text").withColumn("class_id", F.col("doc_id"))
+    if not deduplicated:
+        copies = materialize(near_copy_classes(docs).where("not kept").select("doc_id", "class_id"), "copies")
+        classed = classed.drop("class_id").join(bounded(copies), "doc_id", "left")
+    sizes = materialize(classed.select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce("class_id", "doc_id", F.xxhash64("text")).alias("text_key"),
         word_count(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("copy")), "sizes")
     shards = max(1, -(-sizes.count() // SHARD_DOCUMENTS))
     starts = F.explode(F.expr(f"sequence(0L, greatest(size - 1, 0L), {CAPACITY}L)"))

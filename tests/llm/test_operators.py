@@ -108,6 +108,15 @@ def test_packing_keeps_every_word_and_every_constraint(docs, rows):
         assert max(Counter(source[r.doc_id] for r in held).values()) <= packing.PER_SOURCE
 
 
+def test_near_and_shortened_copies_never_share_a_sequence(spark):
+    words = prose(1, 200).split()
+    near = [(i, " ".join([*words[: 20 * i], "changed", *words[20 * i + 1 :]]), f"s{i}") for i in range(1, 7)]
+    shortened = [(1, " ".join(words[:n]), "s1") for n in (200, 200, 90)]
+    for rows, deduplicated in ((near, False), (shortened, True)):
+        placed = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), deduplicated).collect()
+        assert len({r.bin_id for r in placed}) == len(rows)
+
+
 def test_best_fit_takes_the_fullest_bin_without_conflict():
     assert packing.best_fit([6, 5, 4], ["a"] * 3, [1, 2, 3], 10) == [(0, 0), (1, 0), (0, 6)]
     assert packing.best_fit([6, 5, 4], ["a"] * 3, [1, 2, 1], 10) == [(0, 0), (1, 0), (1, 5)]
