@@ -5,13 +5,12 @@ All texts and chat turns are made up for these tests.
 
 from __future__ import annotations
 
-import hashlib
+import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import cache
 
-import pytest
-
-from peerlytics.llm import repeated_lines
+from peerlytics.llm import repeated_lines, token_alignment
 
 BLANKS = " \t\n\v\f\r"
 UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
@@ -68,3 +67,75 @@ def test_an_index_grows_batch_by_batch(spark):
         runs = repeated_lines.add_batch(runs, repeated_lines.hashed_lines(spark.createDataFrame(made, "doc_id long, text string")))
     assert [len(level) for level in runs] == [1, 2]
     assert sorted(r.last_doc for r in repeated_lines.repeated_lines(runs).collect()) == [2, 12, 22, 32, 42, 52, 62, 62]
+
+
+def tokens_of(library_a, library_b, text):
+    """(id, bytes) of each token by A and by B, decoded one by one."""
+    letters = byte_letters()
+    found, ids = library_a.encode(" " + text, add_special_tokens=False), library_b.encode(text)
+    pieces = [library_b.id_to_piece(i) for i in ids]
+    b = [bytes([int(p[3:5], 16)]) if len(p) == 6 and p.startswith("<0x") else p.replace("\u2581", " ").encode() for p in pieces]
+    return [(i, bytes(letters[c] for c in t)) for i, t in zip(found.ids, found.tokens)], list(zip(ids, b))
+
+
+@cache
+def byte_letters():
+    """Which byte each character of a byte-level token stands for, asked from the library."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    cut = ByteLevel(add_prefix_space=False, use_regex=False)
+    table = {}
+    for code in [*range(128), *range(0x80, 0x800), *range(0x800, 0x10000, 61), *range(0x10000, 0x110000, 997)]:
+        if not 0xD800 <= code < 0xE000:
+            for letter, byte in zip(cut.pre_tokenize_str(chr(code))[0][0], chr(code).encode()):
+                table[letter] = byte
+    return table
+
+
+def test_aligned_tokens_equal_a_plain_merge(spark):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    json, model = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    library_a, library_b = Tokenizer.from_file(json), SentencePieceProcessor(model_file=model)
+    library_a.encode_special_tokens = True
+    rng, signs = random.Random(2), ["word", "unaligned", "é½漢😀", " ", " ", " ", "  ", "\n", " \n", "\t", ".", "<|endoftext|>", "</s>", "ing", "0"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(1, 30))) for _ in range(150)]
+    texts += [None, "", " ", "\n", "a\u2581b", "plain words here", "plain words here", " ".join(rng.choices(signs, k=20_000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    want, links, holders = {}, {}, Counter()
+    for i, text in enumerate(texts):
+        a, b = tokens_of(library_a, library_b, text or "")
+        raw = (" " + (text or "")).encode()
+        if not text or b"".join(t for _, t in a) != raw or b"".join(t for _, t in b) != raw:
+            a, b = [], []
+        groups, held, x, y, at_a, at_b = [], [[], []], 0, 0, 0, 0
+        links[i] = Counter()
+        while x < len(a):
+            links[i][a[x][0], b[y][0]] += 1
+            end_a, end_b = at_a + len(a[x][1]), at_b + len(b[y][1])
+            if end_a <= end_b:
+                held[0].append(str(a[x][0]))
+                x, at_a = x + 1, end_a
+            if end_b <= end_a:
+                held[1].append(str(b[y][0]))
+                y, at_b = y + 1, end_b
+            if end_a == end_b:
+                groups.append("|".join(map(",".join, held)))
+                held = [[], []]
+        holders.update(links[i].keys())
+        want[i] = (len(a), len(b), len(groups), ";".join(groups))
+    assert want[texts.index("a\u2581b")] == (0, 0, 0, "")
+    most = Counter()
+    for (a, _), n in holders.items():
+        most[a] = max(most[a], n)
+    aligned = token_alignment.align_tokens(docs, json, model)
+    for few in (100, 1_000_000):
+        got = {r.doc_id: r for r in token_alignment.weigh_links(aligned, few).collect()}
+        assert {i: (r.n_a, r.n_b, r.n_groups, r.groups) for i, r in got.items()} == want
+        for i, r in got.items():
+            assert {(x.a, x.b): x.n for x in r.links} == links[i]
+            assert (r.n_links, r.count_sum) == (links[i].total(), sum(n * holders[p] for p, n in links[i].items()))
+            assert r.n_best == sum(n for p, n in links[i].items() if holders[p] == most[p[0]])
+    assert token_alignment.weigh_links(token_alignment.align_tokens(docs.where("false"), json, model)).count() == 0
