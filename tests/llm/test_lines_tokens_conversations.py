@@ -5,12 +5,15 @@ All texts and chat turns are made up for these tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter, defaultdict
 from functools import cache
 
-from peerlytics.llm import repeated_lines, token_alignment
+import pytest
+
+from peerlytics.llm import conversation_tree, repeated_lines, token_alignment
 
 BLANKS = " \t\n\v\f\r"
 UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
@@ -139,3 +142,39 @@ def test_aligned_tokens_equal_a_plain_merge(spark):
             assert (r.n_links, r.count_sum) == (links[i].total(), sum(n * holders[p] for p, n in links[i].items()))
             assert r.n_best == sum(n for p, n in links[i].items() if holders[p] == most[p[0]])
     assert token_alignment.weigh_links(token_alignment.align_tokens(docs.where("false"), json, model)).count() == 0
+
+
+@pytest.mark.parametrize("shard_turns", [30, 200_000])
+def test_conversation_tree_equals_a_plain_tree(spark, monkeypatch, shard_turns):
+    monkeypatch.setattr(conversation_tree, "SHARD_TURNS", shard_turns)
+    rng = random.Random(9)
+    talks = {i: [(rng.choice(["user", None]), rng.choice(["hello", "é", "", None, "bye"])) for _ in range(rng.choice([1, 2, 3, 8]))] for i in range(150)}
+    talks |= {i: [("system", "be kind"), ("user", "hello")] for i in range(150, 260)}  # one conversation many times
+    talks |= {300: [("user", "more")] * 300, 301: [("user", "more")] * 299}
+    rows = [(i, None if k == 0 else k, role, text, "x") for i, turns in talks.items() for k, (role, text) in enumerate(turns)]
+    rng.shuffle(rows)
+    table = spark.createDataFrame([*rows, (None, 1, "user", "lost", "x")], "conv_id long, turn long, role string, text string, turns string")
+    conversations = conversation_tree.collect_turns(table)
+    silent = spark.createDataFrame([(7000, []), (7001, [])], conversations.schema)
+    talks = {i: [(r or "", t or "") for r, t in turns] for i, turns in talks.items()} | {7000: [], 7001: []}
+    members = defaultdict(list)
+    for i in sorted(talks):
+        for d in range(len(talks[i]) + 1):
+            members[tuple(talks[i][:d])].append(i)
+    children, leaves, saved = Counter(), Counter(), Counter()
+    for node in sorted(members, key=len, reverse=True):
+        leaves[node] += not children[node]
+        saved[node] += (len(members[node]) - 1) * len(node[-1][1].encode()) if node else 0
+        if node:
+            children[node[:-1]] += 1
+            leaves[node[:-1]] += leaves[node]
+            saved[node[:-1]] += saved[node]
+    want = Counter((
+        ids[0], len(node), members[node[:-1]][0] if node else None, len(ids), children[node], leaves[node], saved[node],
+        hashlib.sha256(",".join(str(i) for i in ids if len(talks[i]) == len(node)).encode()).hexdigest()) for node, ids in members.items())
+    assert Counter(map(tuple, conversation_tree.conversation_tree(conversations.unionByName(silent)).collect())) == want
+
+
+def test_no_conversations(spark):
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert conversation_tree.conversation_tree(conversation_tree.collect_turns(none)).count() == 0
