@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from peerlytics.operators.admission import accepted, admit, incoming, rejected, tag_at_once, with_repeats
 from peerlytics.operators.curriculum import admit_checks
+from peerlytics.operators.inserts import insert_rows, rejections
 from peerlytics.operators.names import broken_names, repair_names
 from peerlytics.operators.outcomes import check_outcomes
 from peerlytics.operators.points import REVIEWED, REVIEWER, counted_starts, update_points_ledger
@@ -22,7 +23,7 @@ from peerlytics.operators.writes import award_xp, guarded_append, post_points, r
 from peerlytics.schema import SCHEMAS, TABLES
 from peerlytics.session import in_parallel, materialize, work_folder
 from peerlytics.sources import csv, snapshots
-from peerlytics.sources.tables import SchoolTables, load_tables
+from peerlytics.sources.tables import SchoolTables, create_tables, load_tables
 
 
 def _write_rejected(judged: DataFrame, table: str, attempt: str) -> int:
@@ -179,6 +180,38 @@ def append_batch(
     return publish_decided(spark, new_db, decisions, target, reduce(lambda a, b: a.unionByName(b), rows))
 
 
+def insert_batch(
+    spark: SparkSession, db: SchoolTables, batch: dict[str, DataFrame], target: str, prerequisites: bool = True, on_error: str = "quarantine"
+) -> DataFrame:
+    """Insert rows into any of the tables ``db`` through all guards and publish the result at ``target``.
+
+    ``batch`` holds DataFrames by table name. See :func:`peerlytics.operators.inserts.insert_rows`. Rejected
+    rows are kept in full in the quarantine; with ``on_error="raise"`` any of them fails the job before
+    anything is published. Returns (table_name, row_key, rule) of the rejected rows.
+    """
+    if on_error not in ("quarantine", "raise"):
+        raise ValueError("on_error must be 'quarantine' or 'raise'")
+    new_db, judged = insert_rows(db, batch, prerequisites)
+    bad = materialize(rejections(judged), "rejected-rows")
+    if on_error == "raise":
+        raise_on_rejection(bad.withColumn("accepted", F.lit(False)))
+    snapshots.publish_tables(spark, new_db, target, bad)
+    return bad.select("table_name", "row_key", "rule").distinct()
+
+
+def guarded_refill(spark: SparkSession, source: str, target: str, prerequisites: bool = True, on_error: str = "quarantine") -> DataFrame:
+    """Fill all tables anew from ``source`` through every guard, while the points ledger grows from the accepted
+    reviews instead of being copied. Publishes at ``target`` and returns (table_name, row_key, rule) of the
+    rejected rows."""
+    db = load_tables(spark, source)
+    batch = {t: df for t, df in db.items() if t != "transferred_points"}
+    return insert_batch(spark, create_tables(spark, {}), batch, target, prerequisites, on_error)
+
+
+def run_guarded_refill(spark: SparkSession, folder: str) -> DataFrame:
+    return guarded_refill(spark, folder, work_folder(spark, "guarded_refill"))
+
+
 def add_review_points(spark: SparkSession, db: SchoolTables, new_p2p: DataFrame, target: str) -> DataFrame:
     """Add one point per new P2P Start to the ledger and publish it, one row per ordered pair, with the
     other tables as stored. Returns (checking_peer, checked_peer, num_transferred_points)."""

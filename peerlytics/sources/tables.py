@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,29 @@ class SchoolTables:
         tables = {t: self.table(t).unionByName(df) for t, df in rows.items()}
         return replace(self, added=self.added | added, **tables)
 
+    def replace_rows(self, table: str, rows: DataFrame) -> "SchoolTables":
+        """The bundle with rows of ``table`` replaced by those of the same key (the first column).
+
+        Only the stored files that hold such rows are read and, when the bundle is published, written
+        again; all others stay where they are. ``rows`` must be a stored table, as it is read several times.
+        """
+        key = rows.columns[0]
+        keys = rows.select(key)
+        if table in self.files and table not in self.added:
+            spark = rows.sparkSession
+            stored = _relations(spark, table, self.files[table])
+            held = [df.select(key, F.col("_metadata.file_path").alias("path")).join(keys, key, "left_semi").select("path") for df in stored]
+            hit = {unquote(r.path) for r in reduce(lambda a, b: a.unionByName(b), held).distinct().collect()}  # one row for each file
+            every = [unquote(path) for df in stored for path in df.inputFiles()]
+            rest = [path for path in every if path not in hit]
+            if rest:
+                again = rows
+                if hit:
+                    again = read_files(spark, table, sorted(hit)).join(keys, key, "left_anti").unionByName(rows)
+                whole = read_files(spark, table, rest).unionByName(again)
+                return replace(self, files=self.files | {table: rest}, added=self.added | {table: again}, **{table: whole})
+        return self.with_tables(**{table: self.table(table).join(keys, key, "left_anti").unionByName(rows)})
+
     def items(self) -> list[tuple[str, DataFrame]]:
         return [(name, self.table(name)) for name in TABLES]
 
@@ -74,11 +99,22 @@ def create_tables(spark: SparkSession, sources: dict[str, DataFrame]) -> SchoolT
     return SchoolTables(**built)
 
 
+def _relations(spark: SparkSession, table: str, paths: list[str]) -> list[DataFrame]:
+    """The rows of ``table`` stored at ``paths``, a DataFrame for each folder that holds some of them. Files in
+    date folders get their date from the folder's name."""
+    folders: dict[tuple[str, bool], list[str]] = {}
+    for path in paths:
+        top, *dated = re.split(r"/[^/]+=", path, maxsplit=1)
+        folders.setdefault((top if dated else path.rpartition("/")[0], bool(dated)), []).append(path)
+    reader = spark.read.schema(SCHEMAS[table])
+    return [spark.read.schema(SCHEMAS[table]).option("basePath", top).parquet(*some) if dated else reader.parquet(*some)
+            for (top, dated), some in folders.items()]
+
+
 def read_files(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
     """The rows of ``table`` stored at ``paths``, in declared column order (a table stored in date folders
     is read with its date last)."""
-    parts = [spark.read.schema(SCHEMAS[table]).parquet(path).select(*SCHEMAS[table].fieldNames()) for path in paths]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return reduce(lambda a, b: a.unionByName(b), [df.select(*SCHEMAS[table].fieldNames()) for df in _relations(spark, table, paths)])
 
 
 def open_tables(spark: SparkSession, files: dict[str, list[str]]) -> SchoolTables:

@@ -6,6 +6,7 @@ Names, dates and amounts are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 
 import pytest
@@ -19,6 +20,7 @@ from peerlytics.operators.writes import (
     record_reviews,
 )
 from peerlytics.schema import SCHEMAS
+from peerlytics.sources import snapshots
 from tests.helpers import rows, tables_from_rows
 
 D1, D2, D3 = dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)
@@ -172,6 +174,71 @@ def test_record_reviews_verdict_closes_an_open_review_older_than_a_closed_one(sp
     assert [tuple(r) for r in decisions.collect()] == [(1, True, None, 4, 12)]
 
 
+def test_verdicts_close_stored_open_reviews_newest_first(spark):
+    db = _school(
+        spark,
+        checks=[(4, "ann", "C1_a", D2), (5, "ann", "C1_a", D1), (6, "ann", "C1_a", D1), (7, "ann", "C1_a", D3)],
+        p2p=[(i, i, "bob", "Start", 50) for i in (4, 5, 6, 7)] + [(8, 7, "bob", "Failure", 60)],
+    )
+    statuses = ["Start", "Success", "Start", "Failure", "Success", "Success", "Start", "Start", "Failure", "Failure"]
+    new_db, decisions = record_reviews(db, spark.createDataFrame([(i, "ann", "bob", "C1_a", s, i) for i, s in enumerate(statuses)], REVIEWS), D3)
+    assert [(r.rule, r.check_id) for r in decisions.orderBy("seq").collect()] == [
+        ("review_already_open", None), (None, 4), ("review_already_open", None), (None, 6), (None, 5), ("no_open_review", None),
+        (None, 8), ("review_already_open", None), (None, 8), ("no_open_review", None)]
+    assert new_db.checks.count() == 5
+
+
+def test_rejected_updates_support_no_other_update(spark):
+    """Moving check 2 before its prerequisite is rejected, so check 3 cannot rely on its new date."""
+    chain = [("C1_a", None, 100), ("C2_b", "C1_a", 100), ("C3_c", "C2_b", 100)]
+    days = [dt.date(2024, 3, d) for d in range(1, 10)]
+    db = _school(spark, tasks=chain, checks=[(1, "ann", "C1_a", days[3]), (2, "ann", "C2_b", days[5]), (3, "ann", "C3_c", days[7])],
+                 p2p=[(i, i, "bob", "Success", 2) for i in (1, 2, 3)])
+    _, decisions = guarded_update(db, checks=_df(spark, "checks", [(2, "ann", "C2_b", days[1]), (3, "ann", "C3_c", days[2])]))
+    assert rows(decisions) == Counter({("checks", i, False, "prerequisite_not_passed"): 1 for i in (2, 3)})
+
+
+def test_dependent_updates_agree_with_a_plain_loop(spark):
+    rng = random.Random(11)
+    parent = {"C1_a": None, "C2_b": "C1_a", "C3_c": "C2_b", "C4_d": "C3_c", "X1_x": "X2_y", "X2_y": "X1_x", "Z1_z": "gone"}
+    tasks = list(parent)
+
+    def made(i):
+        return i, rng.choice(["ann", "bob", None]), rng.choice(tasks), dt.date(2024, 3, rng.randint(1, 25))
+
+    stored = [made(i) for i in range(160)]
+    updates = [made(i) for i in range(0, 160, 2)]
+    passed = {i for i in range(160) if rng.random() < 0.6}
+    db = _school(spark, tasks=[(t, p, 100) for t, p in parent.items()], checks=stored, p2p=[(i, i, "cid", "Success", 2) for i in passed])
+    support = [r for r in stored if r[0] % 2 and r[0] in passed]
+    accepted = set()
+    while True:  # until no further update finds support
+        found = {r for r in updates if r not in accepted and (r[1] is None or parent[r[2]] is None or any(
+            s[1] == r[1] and s[2] == parent[r[2]] and s[3] <= r[3] for s in support))}
+        if not found:
+            break
+        accepted |= found
+        support += [r for r in found if r[0] in passed]
+    _, decisions = guarded_update(db, checks=_df(spark, "checks", updates))
+    assert {r.id for r in decisions.where("accepted").collect()} == {r[0] for r in accepted}
+
+
+def test_an_update_writes_only_the_files_that_hold_its_rows(spark, scratch):
+    folder = f"{scratch}/two words"
+    db = _school(spark, xp=[(i, 1, 10) for i in range(100)], p2p=[(1, 1, "bob", "Success", 2)])
+    attempt = f"{folder}/first"
+    counts = {t: snapshots.write_table(df.repartitionByRange(4, df.columns[0]), attempt, t, t == "checks") for t, df in db.items()}
+    snapshots.publish(spark, folder, attempt, counts)
+    stored = snapshots.read_snapshot(spark, folder)
+    new_db, _ = guarded_update(stored, checks=_df(spark, "checks", [(1, "ann", "C1_a", D2)]), xp=_df(spark, "xp", [(3, 1, 90)]))
+    snapshots.publish_tables(spark, new_db, folder)
+    updated = snapshots.read_snapshot(spark, folder)
+    assert rows(updated.xp) == Counter({(i, 1, 90 if i == 3 else 10): 1 for i in range(100)})
+    assert rows(updated.checks) == Counter({(1, "ann", "C1_a", D2): 1})
+    before, after = set(stored.xp.inputFiles()), set(updated.xp.inputFiles())
+    assert len(before) == 4 and len(before - after) == 1
+
+
 def test_guarded_update_rejects_repeated_keys_and_unknown_names(spark):
     db = _school(spark, checks=[(1, "ann", "C1_a", D2), (2, "ann", "C1_a", D3)],
                  p2p=[(1, 1, "bob", "Start", 1), (2, 1, "bob", "Success", 2)], xp=[(1, 1, 100)])
