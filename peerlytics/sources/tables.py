@@ -61,13 +61,13 @@ class SchoolTables:
             spark = rows.sparkSession
             stored = _relations(spark, table, self.files[table])
             held = [df.select(key, F.col("_metadata.file_path").alias("path")).join(keys, key, "left_semi").select("path") for df in stored]
-            hit = {unquote(r.path) for r in reduce(lambda a, b: a.unionByName(b), held).distinct().collect()}  # one row for each file
-            every = [unquote(path) for df in stored for path in df.inputFiles()]
-            rest = [path for path in every if path not in hit]
+            found = reduce(lambda a, b: a.unionByName(b), held).distinct().collect()  # one row for each file
+            hit = {_plain(r.path): unquote(r.path) for r in found}
+            rest = [unquote(path) for df in stored for path in df.inputFiles() if _plain(path) not in hit]
             if rest:
                 again = rows
                 if hit:
-                    again = read_files(spark, table, sorted(hit)).join(keys, key, "left_anti").unionByName(rows)
+                    again = read_files(spark, table, sorted(hit.values())).join(keys, key, "left_anti").unionByName(rows)
                 whole = read_files(spark, table, rest).unionByName(again)
                 return replace(self, files=self.files | {table: rest}, added=self.added | {table: again}, **{table: whole})
         return self.with_tables(**{table: self.table(table).join(keys, key, "left_anti").unionByName(rows)})
@@ -99,6 +99,11 @@ def create_tables(spark: SparkSession, sources: dict[str, DataFrame]) -> SchoolT
     return SchoolTables(**built)
 
 
+def _plain(path: str) -> str:
+    """A path as text to compare: Spark writes one file as file:/x or file:///x, escaped or not."""
+    return re.sub(r"^(\w+):/+", r"\1:/", unquote(path))
+
+
 def _relations(spark: SparkSession, table: str, paths: list[str]) -> list[DataFrame]:
     """The rows of ``table`` stored at ``paths``, a DataFrame for each folder that holds some of them. Files in
     date folders get their date from the folder's name."""

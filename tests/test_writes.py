@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 
 from peerlytics.operators.writes import (
+    apply_review_batch,
     assign_ids,
     guarded_append,
     guarded_update,
@@ -275,6 +276,27 @@ def test_record_autotests_attach_to_latest_passed_check_by_date(spark):
     assert rows(new_db.verter) == Counter({(1, 2, "Start", 500): 1, (2, 2, "Success", 600): 1})
 
 
+def test_a_whole_day_of_commands(spark):
+    db = _school(spark, checks=[(4, "ann", "C1_a", D1)], p2p=[(9, 4, "bob", "Start", 50)], xp=[(7, 4, 1)])
+    reviews = [(1, "ann", "bob", "C1_a", "Success", 10), (2, "bob", "cid", "C1_a", "Start", 20),
+               (3, "bob", "cid", "C1_a", "Success", 30), (4, "cid", "ann", "C1_a", "Start", 40)]
+    autotests = [(1, "ann", "C1_a", "Start", 50), (2, "ann", "C1_a", "Success", 60), (3, "bob", "C1_a", "Start", 70),
+                 (4, "bob", "C1_a", "Failure", 80), (5, "cid", "C1_a", "Start", 90)]
+    xp = [(1, "ann", "C1_a", 100), (2, "ann", "C1_a", 101), (3, "bob", "C1_a", 50), (4, "ann", "C1_a", None)]
+    new_db, decisions = apply_review_batch(
+        db, spark.createDataFrame(reviews, REVIEWS), spark.createDataFrame(autotests, "seq long, peer string, task string, status string, time int"),
+        spark.createDataFrame(xp, "seq long, peer string, task string, xp int"), D3)
+    got = {(r.kind, r.seq): (r.rule, r.check_id, r.row_id) for r in decisions.collect()}
+    assert got == {
+        ("review", 1): (None, 4, 10), ("review", 2): (None, 5, 11), ("review", 3): (None, 5, 12), ("review", 4): (None, 6, 13),
+        ("autotest", 1): (None, 4, 1), ("autotest", 2): (None, 4, 2), ("autotest", 3): (None, 5, 3), ("autotest", 4): (None, 5, 4),
+        ("autotest", 5): ("no_p2p_success", None, None),
+        ("xp", 1): (None, 4, 8), ("xp", 2): ("xp_over_cap", None, None), ("xp", 3): ("no_passed_check", None, None), ("xp", 4): ("null_value", None, None)}
+    assert rows(new_db.checks) == Counter({(4, "ann", "C1_a", D1): 1, (5, "bob", "C1_a", D3): 1, (6, "cid", "C1_a", D3): 1})
+    assert rows(new_db.xp) == Counter({(7, 4, 1): 1, (8, 4, 100): 1})
+    assert rows(new_db.transferred_points.drop("id")) == Counter({("cid", "bob", 1): 1, ("ann", "cid", 1): 1})
+
+
 def test_review_commands_in_two_batches_give_the_same_tables(spark):
     db = _school(spark, checks=[(4, "ann", "C1_a", D1)], p2p=[(9, 4, "bob", "Start", 50)])
     rows_ = [
