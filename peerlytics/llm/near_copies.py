@@ -5,6 +5,9 @@ number, so a repeated phrase counts as often as it stands there. An Order MinHas
 taking the few labelled shingles that a random order ranks lowest and joining them in the order of
 the text: two documents agree on it if they share these shingles and their order, so the sketch
 follows edit similarity and not only the share of common shingles.
+
+Candidates are aligned, and their similarity is the share of words that lie in shingles matched in order. One
+changed word spoils five shingles, but only itself is not covered by the others.
 """
 
 from __future__ import annotations
@@ -22,9 +25,12 @@ from peerlytics.session import materialize
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Sketch values for each document, and shingles in each. Two documents that share 80% of their
-#: shingles agree on a value with probability 0.8 ** 4, and on one of 16 with 99.98%.
-SKETCHES, SHINGLES = 16, 4
+#: Sketch values for each document, and shingles in each. Two texts that differ in every twentieth word
+#: share about 63% of their shingles, agree on a value with probability 0.63 ** 3 and on one of 24 with 99.9%;
+#: if they differ in every tenth word, with 84%.
+SKETCHES, SHINGLES = 24, 3
+#: Pairs of one bucket whose estimated share of common shingles is lower are not aligned.
+LEAST_SHARED = 0.2
 #: Documents that are compared in one task at a time.
 BLOCK = 1024
 
@@ -60,22 +66,32 @@ def order_sketch(shingles: np.ndarray) -> np.ndarray:
     step = SKETCHES if len(shingles) < 1 << 16 else 1
     seeds = _seeds(SKETCHES)
     for i in range(0, SKETCHES, step):
-        ranks = mix(shingles[:, None] * seeds[i : i + step])
-        lowest = np.sort(np.argpartition(ranks, take - 1, axis=0)[:take], axis=0)
+        ranks = shingles * seeds[i : i + step, None]  # the shingles are mixed already, so their high bits are random
+        lowest = np.sort(np.argpartition(ranks, take - 1, axis=1)[:, :take], axis=1)
         key = seeds[i : i + step].copy()
-        for row in shingles[lowest]:
-            key = mix(key * np.uint64(31) + row)
+        for column in shingles[lowest].T:
+            key = mix(key * np.uint64(31) + column)
         keys[i : i + step] = key
     return keys
 
 
+def spaced(column: pa.Array) -> pa.Array:
+    """Texts with every character of a script that is written without spaces as a word of its own."""
+    import pyarrow.compute as pc
+
+    raw = np.frombuffer(column.buffers()[-1] or b"", np.uint8)
+    if ((raw >= 0xE0) & (raw < 0xEA) & (raw != 0xE2)).any():  # such characters begin with these bytes
+        return pc.replace_substring_regex(column, r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])", r" \1 ")
+    return column
+
+
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
     """Each document of the batches as its batch, row number and word hashes."""
     import pyarrow.compute as pc
 
     hasher = WordHasher()
     for batch in batches:
-        for row, data, at in row_runs(pc.utf8_lower(batch.column("text"))):
+        for row, data, at in row_runs(spaced(pc.utf8_lower(batch.column("text")))):
             words, first = hasher(data, at)
             for i in range(len(at) - 1):
                 yield batch, row + i, words[first[i] : first[i + 1]]
@@ -118,41 +134,51 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      for batch, i, words in _documents(batches)), _SHINGLES, 512)
 
 
-def rising(values: np.ndarray) -> int:
-    """Length of the longest strictly rising subsequence."""
+def rising(values: np.ndarray) -> np.ndarray:
+    """The places of a longest strictly rising subsequence."""
     if (np.diff(values) > 0).all():
-        return len(values)
+        return np.arange(len(values))
     from bisect import bisect_left
 
     ends: list[int] = []
-    for v in values.tolist():
+    at: list[int] = []
+    before = []
+    for place, v in enumerate(values.tolist()):
         i = bisect_left(ends, v)
         ends[i : i + 1] = [v]
-    return len(ends)
+        at[i : i + 1] = [place]
+        before.append(at[i - 1] if i else -1)
+    run = [at[-1]]
+    while before[run[-1]] >= 0:
+        run.append(before[run[-1]])
+    return np.array(run[::-1])
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Shingles that a banded alignment matches in order, over all shingles of the two texts.
+    """The share of the words of two texts that lie in shingles which a banded alignment matches in order.
 
     Labelled shingles are unique within a text, so the best alignment is the longest rising run of
     matched positions. Matches further off the diagonal than texts this similar allow are ignored.
     """
-    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+    words = len(a) + len(b) + 2 * (WORDS - 1)
+    if 2 * (min(len(a), len(b)) + WORDS - 1) < SIMILARITY * words:
         return 0.0
     both, i, j = np.intersect1d(a, b, return_indices=True)
-    total = len(a) + len(b)
-    if len(both) < SIMILARITY * (total - len(both)):
+    if 2 * WORDS * len(both) < SIMILARITY * words:
+        return 0.0
+    near = np.abs(i - j) <= (1 - SIMILARITY) * words
+    order = np.argsort(i[near])
+    i, j = i[near][order], j[near][order]
+    if not len(i):
         return 0.0
-    near = np.abs(i - j) <= (1 - SIMILARITY) * total
-    i, j = i[near], j[near]
-    m = rising(j[np.argsort(i)])
-    return m / (total - m)
+    run = rising(j)
+    return sum(int(np.minimum(np.diff(x[run]), WORDS).sum()) + WORDS for x in (i, j)) / words
 
 
 def links_within(ids: list[int], texts: list[np.ndarray]) -> list[tuple[int, int]]:
     """Enough links of similarity 0.8 or more to join all texts that such links connect.
 
-    Pairs whose min-hash estimate is far below the threshold are skipped, and so are pairs that
+    Pairs that share few shingles by their min-hash estimate are skipped, and so are pairs that
     earlier links have joined already; every other pair is aligned.
     """
     n, links = len(ids), []
@@ -166,7 +192,7 @@ def links_within(ids: list[int], texts: list[np.ndarray]) -> list[tuple[int, int
         found = []
         for i in range(n - 1):
             same = (marks[i + 1 :] == marks[i]).mean(axis=1)
-            found += [(-same[j], i, i + 1 + j) for j in np.flatnonzero(same >= SIMILARITY - 0.13)]
+            found += [(-same[j], i, i + 1 + j) for j in np.flatnonzero(same >= LEAST_SHARED)]
         pairs = [(i, j) for _, i, j in sorted(found)]
     root = list(range(n))
 
@@ -198,11 +224,12 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """The class of near-copies of every document.
 
-    Two documents are linked if a banded alignment matches 80% or more of their five-word shingles;
-    linked documents, directly or by others, form a class. Returns ``doc_id``, ``class_id`` (the
+    Two documents are linked if 80% or more of their words lie in five-word shingles that a banded
+    alignment matches; linked documents, directly or by others, form a class. Returns ``doc_id``, ``class_id`` (the
     smallest doc_id of the class) and ``kept`` (true for that document), one row for each doc_id.
     Case and punctuation do not count. Null texts and texts without a word are alone in their
-    class, rows without a doc_id are left out, and other columns are ignored.
+    class, rows without a doc_id are left out, and other columns are ignored. In scripts written
+    without spaces, every character counts as a word.
 
     Texts of equal words are joined first, by a fingerprint. Of the others, those that agree on a
     sketch value meet in a bucket; a bucket of many texts is cut into blocks, and every pair of

@@ -75,6 +75,34 @@ def test_alignment_follows_the_order_of_words():
     assert near_copies.aligned_similarity(a, swapped) < 0.5
 
 
+def test_edited_texts_are_found_and_others_are_not(spark):
+    """Texts with every tenth to every fiftieth word changed, left out or doubled, against all pairs."""
+    from difflib import SequenceMatcher
+
+    rng, texts, origin = random.Random(12), [], []
+    for i in range(90):
+        base = prose(i, rng.randint(40, 300)).split() if i % 3 else [chr(0x4E00 + rng.randrange(900)) for _ in range(rng.randint(40, 200))]
+        for rate in (0, 0.02, 0.03, 0.05, 0.1):
+            words = [w for word in base for w in ([word] if rng.random() >= rate else rng.choice([["changed"], [], [word, word]]) if i % 3 else [chr(0x5E00)])]
+            texts.append(words)
+            origin.append(i)
+    table = [(k, (" " if origin[k] % 3 else "").join(words)) for k, words in enumerate(texts)]
+    found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(spark.createDataFrame(table, "doc_id long, text string")).collect()}
+    assert all(origin[k] == origin[c] for k, c in found.items())
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a + 1, len(texts)) if origin[a] == origin[b]
+             and SequenceMatcher(None, texts[a], texts[b], autojunk=False).ratio() >= 0.9]
+    assert sum(found[a] == found[b] for a, b in pairs) >= 0.95 * len(pairs)
+
+
+@pytest.mark.parametrize("length, changes", [(40, 1), (100, 3)])
+def test_few_changed_words_leave_a_near_copy(spark, length, changes):
+    words = prose(77, length).split()
+    edited = [f"new{k}" if k % (length // (changes + 1)) == length // (changes + 1) - 1 and k < length - 2 else w for k, w in enumerate(words)]
+    assert sum(a != b for a, b in zip(words, edited)) >= changes
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert {r.class_id for r in near_copies.near_copy_classes(table).collect()} == {1}
+
+
 def test_vector_links_equal_a_full_comparison(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(20, 16))
