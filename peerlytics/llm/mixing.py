@@ -122,14 +122,17 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     and ``n_chars``, if there is such a column, is that of the cut text.
     """
     plan = bounded(materialize(mix_plan(docs, seed).where("taken > 0").select("doc_id", "copies", "part"), "mix"))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    # The rows stay whole in a column of their own, so that no column of theirs can clash with the plan's.
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(plan, "doc_id")
+    text = F.col("row.text")
+    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     cut = F.array_join(F.slice(words, 1, F.col("part").cast("int")), "")
-    texts = F.when(F.col("part") > 0, F.concat(F.expr("array_repeat(text, cast(copies as int))"), F.array(cut))).otherwise(
-        F.expr("array_repeat(text, cast(copies as int))"))
-    mixed = docs.join(plan, "doc_id").withColumn("text", F.explode(texts))
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.when(F.col("part") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+    copies = F.array_repeat(text, F.col("copies").cast("int"))
+    mixed = rows.withColumn("text", F.explode(F.when(F.col("part") > 0, F.concat(copies, F.array(cut))).otherwise(copies)))
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("part") > 0, F.length("text"))}
+    return mixed.select([
+        F.coalesce(changed[c.lower()], F.col(f"row.`{c}`")).cast(docs.schema[c].dataType).alias(c) if c.lower() in changed
+        else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def run_mix(spark: SparkSession, folder: str) -> DataFrame:

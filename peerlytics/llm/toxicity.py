@@ -182,7 +182,7 @@ def _held_out():
 def keep_civil(docs: DataFrame, known_docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without toxic documents. Insults are learned from the labelled ones among ``known_docs``."""
     name = "toxicity"
-    while name in docs.columns:  # a column of that name stays as it is
+    while name in {c.lower() for c in docs.columns}:  # a column of that name stays as it is
         name += "_"
     renamed = docs.withColumnRenamed("toxicity", name) if name != "toxicity" else docs
     kept = toxicity_scores(renamed, learn_insults(known_docs, training_labels(labels))).where(F.col("toxicity") < THRESHOLD).drop("toxicity")

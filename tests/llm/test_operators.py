@@ -190,6 +190,14 @@ def test_mix_meets_its_targets(docs, rows):
     assert sum(n_words(r.text) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_stages_keep_columns_of_any_name(spark, docs):
+    own = docs.where("doc_id < 30").drop("toxicity").selectExpr("*", "'a' AS part", "'b' AS copies", "'c' AS Toxicity", "'d' AS row", "'e' AS before")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    for found in (mixing.mix_documents(own), toxicity.keep_civil(own, own, labels)):
+        assert found.columns == own.columns
+        assert {tuple(r)[-5:] for r in found.collect()} == {("a", "b", "c", "d", "e")}
+
+
 def test_licences_named_and_quoted(spark):
     texts = ["Under the MIT-License; under the mit license", "licensed under the GNU General Public License, version 3.", "the license of", None]
     found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
