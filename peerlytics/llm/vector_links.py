@@ -25,8 +25,9 @@ COSINE = 0.93
 SHARD = 4096
 #: Links of a vector in the graph, and the beam while the graph is built and first searched.
 NEIGHBOURS, BEAM = 12, 32
-#: Queries of each block that are also answered by comparing with the whole shard, and the share of
-#: their links that the graph must find; else the beam is doubled and the block asked again.
+#: Each graph must find its own vectors again from so many places just within the cosine; else its beam is
+#: doubled. So many queries of each block are also answered by comparing with the whole shard, and the graph
+#: must find this share of their links; else the beam is doubled and the block asked again.
 AUDITED, RECALL = 32, 0.99
 
 
@@ -109,6 +110,22 @@ class SmallWorldGraph:
         return np.array([x for value, x in found if value >= least], np.int64)
 
 
+    def tried_beam(self) -> int:
+        """A beam that finds the shard's vectors from places at a cosine of little more than the least."""
+        nodes = np.arange(0, len(self.vectors), max(1, len(self.vectors) // AUDITED))
+        known, near = self.vectors[nodes], COSINE + 0.01
+        aside = np.random.default_rng(7).normal(size=known.shape)
+        aside -= (aside * known).sum(axis=1)[:, None] * known
+        queries = near * known + math.sqrt(1 - near**2) * aside / np.maximum(np.linalg.norm(aside, axis=1), 1e-300)[:, None]
+        beam, reachable = BEAM, (queries * known).sum(axis=1) >= COSINE
+        while beam < len(self.vectors):
+            found = sum(node in self.within(q, COSINE, beam) for node, q in zip(nodes[reachable].tolist(), queries[reachable]))
+            if found >= RECALL * reachable.sum():
+                break
+            beam *= 2
+        return beam
+
+
 _BLOCKS = "kind string, shard long, ids binary, copies binary, vectors binary, graph binary"
 
 
@@ -122,12 +139,11 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, copies = (np.array([m[k] for m in row["members"]], np.int64).tobytes() for k in ("vec_id", "copies"))
             yield pa.RecordBatch.from_pylist([{
                 "kind": row["kind"], "shard": row["shard"], "ids": ids, "copies": copies,
-                "vectors": vectors.tobytes(), "graph": pickle.dumps((graph.layers, graph.entry))}])
+                "vectors": vectors.tobytes(), "graph": pickle.dumps((graph.layers, graph.entry, graph.tried_beam()))}])
 
 
-def _answers(graph: SmallWorldGraph, queries: np.ndarray) -> list[np.ndarray]:
-    """What each query finds, with beams widened until the audited queries reach the recall."""
-    beam = BEAM
+def _answers(graph: SmallWorldGraph, queries: np.ndarray, beam: int) -> list[np.ndarray]:
+    """What each query finds, with ``beam`` widened until the audited queries reach the recall."""
     audited = np.arange(0, len(queries), max(1, len(queries) // AUDITED))
     truth = (queries[audited] @ graph.vectors.T >= COSINE).sum()
     while beam < len(graph.vectors):
@@ -163,8 +179,10 @@ def _query(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, copies, asked = (np.frombuffer(row[k], np.int64) for k in ("ids", "copies", "q_ids"))
             graph = SmallWorldGraph.__new__(SmallWorldGraph)
             graph.vectors = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
-            graph.layers, graph.entry = pickle.loads(row["graph"])
-            found = _answers(graph, np.frombuffer(row["q_vectors"]).reshape(len(asked), -1))
+            graph.layers, graph.entry, beam = pickle.loads(row["graph"])
+            found = _answers(graph, np.frombuffer(row["q_vectors"]).reshape(len(asked), -1), beam)
+            if np.array_equal(asked, ids):  # every vector is found at least by itself
+                found = [np.union1d(x, [i]).astype(np.int64) for i, x in enumerate(found)]
             a, b = np.repeat(asked, [len(x) for x in found]), ids[np.concatenate(found).astype(np.int64)]
             n = [int(copies[x].sum()) for x in found]
             yield pa.RecordBatch.from_pydict({"vec_id": asked, "n": n, "link": pa.nulls(len(asked), pa.int64())})

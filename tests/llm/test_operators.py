@@ -103,7 +103,9 @@ def test_few_changed_words_leave_a_near_copy(spark, length, changes):
     assert {r.class_id for r in near_copies.near_copy_classes(table).collect()} == {1}
 
 
-def test_vector_links_equal_a_full_comparison(spark):
+@pytest.mark.parametrize("shard", [40, 4096])
+def test_vector_links_equal_a_full_comparison(spark, monkeypatch, shard):
+    monkeypatch.setattr(vector_links, "SHARD", shard)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(20, 16))
     vectors = [(centres[i % 20] + rng.normal(size=16) * 0.12).tolist() for i in range(300)]
