@@ -1,7 +1,9 @@
 """Scoring documents by the cross-entropy difference of two matched n-gram models.
 
 A target model is learned from documents that are labelled good, a background model from all. Both
-have the same vocabulary, order and smoothing, and differ only in their counts. A document's score is
+have the same vocabulary and order. Words that the target model has seldom met are smoothed with the
+background model. A document is scored by what the other documents hold: its own words are taken out of
+the counts first, so one that the target model learned from has no advantage. A document's score is
 the mean loss for each word under the background model less that under the target model: the higher,
 the more the text reads like the target and unlike the rest.
 
@@ -75,6 +77,12 @@ def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([word, pair]), first
 
 
+def _own_counts(grams: np.ndarray, doc_of: np.ndarray, n_keys: int) -> np.ndarray:
+    """For each numbered word or pair, how often its own document has it."""
+    _, same, n = np.unique(doc_of * n_keys + grams, return_inverse=True, return_counts=True)
+    return n[same]
+
+
 def _packed(counts: np.ndarray) -> bytes:
     return pa.compress(counts.astype(np.int64).tobytes(), "zstd", asbytes=True)
 
@@ -109,7 +117,7 @@ def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     chosen = bounded(materialize(target.select("doc_id").where("doc_id is not null").distinct().withColumn("good", F.lit(True)), "target"))
     marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("good"))
     counts = marked.select("text", "good").mapInArrow(_word_counts, "word long, n long, good long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    vocabulary, *totals = (int(x or 0) for x in counts.agg(F.count("*"), F.sum("n"), F.sum("good")).first())
+    vocabulary, variety, *totals = (int(x or 0) for x in counts.agg(F.count("*"), F.count_if(F.col("good") > 0), F.sum("n"), F.sum("good")).first())
     slices = SLICES * (1 + totals[0] // SLICED_WORDS)
     edges = np.array([(i << 64) // slices for i in range(1, slices)], np.uint64)
 
@@ -129,16 +137,21 @@ def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams, first = _grams(block["text"])
         n = np.diff(first)
-        _, at = np.unique(grams, return_inverse=True)
+        keys, at = np.unique(grams, return_inverse=True)
+        doc_of = np.repeat(np.arange(len(n)), n)
+        own = _own_counts(at, np.tile(doc_of, 2), len(keys))
+        in_target = block["good"].to_numpy()[doc_of]
+        starts = first[:-1][n > 0]
         answers = answers.sort_by("slice")
-        losses = []
-        for total, name in zip(totals, ("n", "good")):
+        losses, alone = [], 1 / max(vocabulary, 1)
+        for total, name, prior, learned in ((totals[0], "n", PRIOR * vocabulary, True), (totals[1], "good", variety + 1, in_target)):
             known = np.concatenate([np.zeros(0, np.int64), *(_unpacked(x.as_py(), size.as_py()) for x, size in zip(answers[name], answers["size"]))])
-            word, pair = np.split(known[at], 2)
-            alone = (word + PRIOR) / (total + PRIOR * vocabulary)
+            word, pair = np.split(known[at] - own * np.tile(np.broadcast_to(learned, len(doc_of)), 2), 2)
+            # The background model's chance of a word, if there is one, is what the target model expects of it.
+            alone = (word + prior * alone) / (total - n[doc_of] * learned + prior)
             # The first word of a text follows nothing, so it counts as a single word.
             seen = np.concatenate([[0], word[:-1]])[: len(word)]
-            seen[first[:-1][n > 0]] = 0
+            seen[starts] = 0
             weight = PAIR_WEIGHT * seen / (seen + 10)
             loss = np.concatenate([[0], np.cumsum(-np.log(weight * pair / np.maximum(seen, 1) + (1 - weight) * alone))])
             with np.errstate(invalid="ignore"):

@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from peerlytics.llm import (
     domain_scores,
@@ -27,6 +28,7 @@ from peerlytics.llm import (
     toxicity,
     vector_links,
 )
+from tests.conftest import data_dir
 
 WORDS = [a + b for a in "ba ce di fo gu ha je ki lo mu".split() for b in "lor nem tis vax rop sun".split()]
 KIND = "doc_id long, text string, lang string, source string, n_chars long, toxicity string"
@@ -247,19 +249,51 @@ def test_domain_losses_equal_a_plain_count_of_all_words_and_pairs(spark):
     got = {r.doc_id: r for r in domain_scores.domain_scores(table, table.where("doc_id < 20")).collect()}
     vocabulary = len({w for t in texts for w in t})
     assert vocabulary > 32_768
-    for name, learned in (("background_loss", texts), ("target_loss", texts[:20])):
-        words, pairs = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip(t, t[1:]))
-        size = words.total() + domain_scores.PRIOR * vocabulary
-        for i, text in enumerate(texts):
+    variety = len({w for t in texts[:20] for w in t})
+    models = [(name, Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip(t, t[1:])), prior, len(learned))
+              for name, learned, prior in (("background_loss", texts, domain_scores.PRIOR * vocabulary), ("target_loss", texts[:20], variety + 1))]
+    for i, text in enumerate(texts):
+        expected = [1 / vocabulary] * len(text)  # of each word alone, before anything is learned
+        for name, words, pairs, prior, n_learned in models:
+            own_words, own_pairs = (Counter(text), Counter(zip(text, text[1:]))) if i < n_learned else (Counter(), Counter())
+            total = words.total() - own_words.total() + prior
+            expected = [(words[w] - own_words[w] + prior * p) / total for w, p in zip(text, expected)]
             loss = 0.0
-            for before, word in zip([None, *text], text):
-                seen = words[before]
+            for before, word, alone in zip([None, *text], text, expected):
+                seen = words[before] - own_words[before]
                 weight = domain_scores.PAIR_WEIGHT * seen / (seen + 10)
-                alone = (words[word] + domain_scores.PRIOR) / size
-                loss -= math.log(weight * pairs[before, word] / max(seen, 1) + (1 - weight) * alone)
+                loss -= math.log(weight * (pairs[before, word] - own_pairs[before, word]) / max(seen, 1) + (1 - weight) * alone)
             assert getattr(got[i], name) == pytest.approx(loss / len(text))
 
 
+def test_domain_scores_do_not_favour_what_was_learned_from(spark):
+    """Half of the good documents are learned from; held-out ones score alike, and both above the bad ones."""
+    folder = data_dir("sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    scores = domain_scores.domain_scores(docs, labels.where("quality = 1 and doc_id % 2 = 0")).join(labels, "doc_id")
+    mean = {r.kind: r.score for r in scores.groupBy(F.expr("if(quality = 0, 'bad', if(doc_id % 2 = 0, 'learned', 'held out'))").alias("kind"))
+            .agg(F.percentile_approx("score", 0.5).alias("score")).collect()}
+    assert abs(mean["learned"] - mean["held out"]) < 0.5 * (min(mean["learned"], mean["held out"]) - mean["bad"])
+
+
+def test_stems_that_are_toxic_only_where_they_are_frequent(spark):
+    """A made-up stem stands once in many harmless texts, and five times in toxic ones."""
+    texts = [(i, " ".join([prose(i, 100), *[f"grolm{WORDS[(i + k) % 50]}" for k in range(5 if i % 4 == 0 else i % 2)], prose(-i, 60)])) for i in range(400)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.toxicity for r in toxicity.toxicity_scores(table, toxicity.learn_insults(table, labels)).collect()}
+    assert all((scores[i] >= toxicity.THRESHOLD) == (i % 4 == 0) for i in range(300, 400))
+
+
+def test_held_out_toxic_documents_are_found_in_every_language(spark):
+    folder = data_dir("sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    found = toxicity.run_toxicity(spark, folder).where("held_out").join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    shares = {(r.lang, r.toxic): r.share for r in found.groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).collect() if r.lang and r.toxic is not None}
+    assert len(shares) == 8
+    assert all(share >= 0.8 if toxic else share < 0.03 for (_, toxic), share in shares.items())
+
+
 def test_toxic_clauses(spark, docs):
     stem = [(i, prose(i, 100) + (f" grolm{WORDS[i % 50]} " if i % 4 == 0 else "") + prose(-i, 50)) for i in range(400)]
     table = spark.createDataFrame([*stem, (400, "You are an idiot."), (401, "He said: they called him an idiot"), (402, None), (403, "")], "doc_id long, text string")
