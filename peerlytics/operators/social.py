@@ -1,4 +1,5 @@
-"""Friendship and recommendation graphs: which reviewer do a peer's friends recommend most?
+"""Friendship and recommendation graphs: whom do a peer's friends recommend as a reviewer, how can the
+reviewers be shared out, and who is the most trusted?
 
 Friendship is undirected and stored once per pair (sometimes reversed or repeated). Instead of a
 join on ``first = p OR second = p`` - which Spark can only run as a nested loop - each edge is
@@ -12,8 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlytics.session import materialize
 from peerlytics.sources.tables import SchoolTables
 
+#: Peers that one reviewer can take.
+CAPACITY = 3
+#: Part of a peer's reputation that comes from recommendations, its largest relative error, and how many
+#: steps are computed between two stored states.
+FROM_OTHERS, TOLERANCE, STEPS = 0.85, 5e-4, 5
+
 
 def _mirrored(friends: DataFrame) -> DataFrame:
     """(peer, friend) in both directions; a self-friendship row appears once."""
@@ -35,21 +43,91 @@ def _top_candidates(scores: DataFrame, peers: DataFrame) -> DataFrame:
     )
 
 
-def recommended_reviewer(db: SchoolTables) -> DataFrame:
-    """For each peer, the reviewer recommended by the most distinct friends (all ties kept)."""
+def _reviewer_scores(db: SchoolTables) -> DataFrame:
+    """Peer, recommended_peer and score: how many different friends of the peer recommend that reviewer."""
     friends = _mirrored(db.friends).where(F.col("peer") != F.col("friend")).distinct()
     recs = (
         db.recommendations.where(F.col("peer_nickname").isNotNull() & F.col("recommended_peer_nickname").isNotNull())
         .select(F.col("peer_nickname").alias("friend"), F.col("recommended_peer_nickname").alias("recommended_peer"))
         .distinct()
     )
-    scores = (
+    return (
         friends.join(recs, "friend")
         .where(F.col("recommended_peer") != F.col("peer"))
         .groupBy("peer", "recommended_peer")
         .agg(F.count(F.lit(1)).alias("score"))
     )
-    return _top_candidates(scores, db.peers)
+
+
+def recommended_reviewer(db: SchoolTables) -> DataFrame:
+    """For each peer, the reviewer recommended by the most distinct friends (all ties kept)."""
+    return _top_candidates(_reviewer_scores(db), db.peers)
+
+
+def assign_reviewers(db: SchoolTables, capacity: int = CAPACITY) -> DataFrame:
+    """One reviewer for each peer whose friends recommend any: peer, reviewer, score.
+
+    No reviewer gets more than ``capacity`` peers, and no peer and reviewer would both rather have each
+    other than what they got, where a higher score is better for both. Peers whose candidates are all
+    full get null.
+
+    All pairs have one order, by score and then by a hash. In every round, each pair that is the best left
+    for its peer and among the best for the free places of its reviewer is settled: no later choice
+    could undo it. The best pair of all is always one of them, and the hash breaks ties at random, so few
+    rounds are needed. Spark keeps only the first rows of a reviewer before it shuffles, so a reviewer whom
+    everybody recommends is no bottleneck.
+    """
+    peers = db.peers.select(F.col("nickname").alias("peer")).distinct()
+    scores = _reviewer_scores(db).withColumnRenamed("recommended_peer", "reviewer")
+    candidates = materialize(
+        scores.join(peers, "peer", "left_semi").join(peers.withColumnRenamed("peer", "reviewer"), "reviewer", "left_semi")
+        .select("peer", "reviewer", "score", F.xxhash64("peer", "reviewer").alias("draw"), F.lit(capacity).alias("free")), "candidates")
+    order = (F.col("score").desc(), "draw", "peer", "reviewer")
+    left, settled = candidates, candidates.select("peer", "reviewer", "score").limit(0)
+    while not left.isEmpty():
+        best = left.withColumn("nth", F.row_number().over(Window.partitionBy("peer").orderBy(*order))).where("nth = 1")
+        wanted = left.withColumn("nth", F.row_number().over(Window.partitionBy("reviewer").orderBy(*order))).where(
+            (F.col("nth") <= capacity) & (F.col("nth") <= F.col("free")))
+        new = materialize(best.join(wanted.select("peer", "reviewer"), ["peer", "reviewer"], "left_semi").select("peer", "reviewer", "score"), "settled")
+        settled = settled.unionByName(new)
+        taken = new.groupBy("reviewer").agg(F.count("*").alias("taken"))
+        left = materialize(
+            left.join(new.select("peer"), "peer", "left_anti").join(taken, "reviewer", "left")
+            .withColumn("free", (F.col("free") - F.coalesce("taken", F.lit(0))).cast("int")).where("free > 0").select(candidates.columns), "candidates")
+    return candidates.select("peer").distinct().join(settled, "peer", "left")
+
+
+def reviewer_reputation(db: SchoolTables) -> DataFrame:
+    """Peer, recommended_by (how many others recommend them) and reputation, which is 1 on average.
+
+    A peer passes 85% of their own reputation on, in equal parts, to those whom they recommend; what
+    peers without recommendations would pass on, and the other 15%, is shared by all. So everybody gets
+    the same base and a part of their recommenders' reputation. Only different peers in ``peers`` count, and each pair
+    once.
+
+    The base is set to 1 while reputations are passed on until they settle, and all are divided by their
+    mean at the end. A step shrinks the sum of all changes to 85% or less, so the last change bounds how far
+    every value is from the solution.
+    """
+    peers = materialize(db.peers.select(F.col("nickname").alias("peer")).distinct(), "peers")
+    pairs = (
+        db.recommendations.select(F.col("peer_nickname").alias("giver"), F.col("recommended_peer_nickname").alias("peer"))
+        .where("giver <> peer").distinct().join(peers, "peer", "left_semi").join(peers.withColumnRenamed("peer", "giver"), "giver", "left_semi"))
+    pairs = materialize(pairs, "recommendations")
+    parts = materialize(pairs.join(pairs.groupBy("giver").agg((FROM_OTHERS / F.count("*")).alias("part")), "giver"), "recommendations")
+    state = peers.withColumn("reputation", F.lit(1.0))
+    while True:
+        for _ in range(STEPS):
+            passed = (parts.join(state.select(F.col("peer").alias("giver"), "reputation"), "giver")
+                      .groupBy("peer").agg(F.sum(F.col("part") * F.col("reputation")).alias("passed")))
+            state = state.select("peer", F.col("reputation").alias("before")).join(passed, "peer", "left").select(
+                "peer", "before", (1 + F.coalesce("passed", F.lit(0.0))).alias("reputation"))
+        state = materialize(state, "reputation")
+        change, mean = state.agg(F.sum(F.abs(F.col("reputation") - F.col("before"))), F.avg("reputation")).first()
+        if (change or 0) * FROM_OTHERS / (1 - FROM_OTHERS) <= TOLERANCE:
+            break
+    return state.join(pairs.groupBy("peer").agg(F.count("*").alias("recommended_by")), "peer", "left").select(
+        "peer", F.coalesce("recommended_by", F.lit(0)).cast("long").alias("recommended_by"), (F.col("reputation") / F.lit(mean)).alias("reputation"))
 
 
 def recommended_reviewer_as_coded(db: SchoolTables) -> DataFrame:

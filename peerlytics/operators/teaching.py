@@ -1,4 +1,4 @@
-"""Reports for those who run the school: open tasks, hard tasks, lenient reviewers, busy hours."""
+"""Reports for those who run the school: open tasks, hard tasks, where peers get stuck or leave, lenient reviewers, busy hours."""
 
 from __future__ import annotations
 
@@ -74,3 +74,52 @@ def campus_peak(db: SchoolTables) -> DataFrame:
     return peers.groupBy(F.col("date").alias("day")).agg(
         F.max("peers").alias("peak_peers"), F.max_by("time", F.struct("peers", -F.col("time"))).alias("peak_time")
     ).withColumn("peak_time", F.when(F.col("peak_peers") > 0, F.col("peak_time")))
+
+
+def curriculum_funnel(db: SchoolTables) -> DataFrame:
+    """Where peers get stuck: per task with a prerequisite, how many peers were ready for it, tried it and
+    passed it, and the median number of days from being ready to passing.
+
+    A peer is ready from the day on which they first passed the prerequisite. Earlier checks of the task don't count.
+    """
+    checks = check_outcomes(db).where("peer is not null and task is not null")
+    tasks = db.tasks.where("entry_condition is not null").select(F.col("name").alias("task"), "entry_condition").distinct()
+    ready = (
+        checks.where(F.col("outcome") == SUCCESS).groupBy("peer", F.col("task").alias("entry_condition")).agg(F.min("day").alias("ready"))
+        .join(F.broadcast(tasks), "entry_condition").select("peer", "task", "ready"))  # the curriculum is small
+    by_peer = (
+        ready.join(checks.select("peer", "task", "day", "outcome"), ["peer", "task"], "left").groupBy("peer", "task", "ready")
+        .agg(F.max(F.col("day") >= F.col("ready")).alias("tried"),
+             F.min(F.when((F.col("day") >= F.col("ready")) & (F.col("outcome") == SUCCESS), F.col("day"))).alias("passed")))
+    by_task = by_peer.groupBy("task").agg(
+        F.count("*").alias("ready_peers"), F.count_if("tried").alias("tried_peers"), F.count("passed").alias("passed_peers"),
+        F.median(F.datediff("passed", "ready")).alias("median_days"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("ready_peers", "tried_peers", "passed_peers")]
+    return tasks.select("task").join(by_task, "task", "left").select("task", *counts, "median_days")
+
+
+def cohort_progress(db: SchoolTables) -> DataFrame:
+    """What becomes of each month's newcomers: for each later month, how many have a check in it, and how
+    many tasks they have passed up to its end.
+
+    A peer belongs to the month of their first check. Months without any check have rows too, up to the last check's.
+    """
+    def month(day: str):
+        return F.trunc(day, "month")
+
+    checks = db.checks.where("peer_nickname is not null").select(F.col("peer_nickname").alias("peer"), month("check_date").alias("month")).distinct()
+    cohorts = checks.groupBy("peer").agg(F.min("month").alias("cohort_month"))
+    active = checks.join(cohorts, "peer").groupBy("cohort_month", "month").agg(F.count("*").alias("active_peers"))
+    passed = (
+        check_outcomes(db).where((F.col("outcome") == SUCCESS) & F.col("peer").isNotNull() & F.col("task").isNotNull())
+        .groupBy("peer", "task").agg(month(F.min("day")).alias("month"))
+        .join(cohorts, "peer").groupBy("cohort_month", "month").agg(F.count("*").alias("newly_passed")))
+    # One row per month of the school's life from here on.
+    last = db.checks.agg(month(F.max("check_date")).alias("last"))
+    months = (
+        cohorts.groupBy("cohort_month").agg(F.count("*").alias("peers")).join(F.broadcast(last))
+        .select("cohort_month", "peers", F.explode(F.expr("sequence(cohort_month, last, interval 1 month)")).alias("month")))
+    so_far = Window.partitionBy("cohort_month").orderBy("month")
+    return months.join(active, ["cohort_month", "month"], "left").join(passed, ["cohort_month", "month"], "left").select(
+        "cohort_month", "month", "peers", F.coalesce("active_peers", F.lit(0)).cast("long").alias("active_peers"),
+        F.sum(F.coalesce("newly_passed", F.lit(0))).over(so_far).cast("long").alias("passed_tasks"))

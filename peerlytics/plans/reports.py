@@ -215,6 +215,22 @@ def run_overturned_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return teaching.overturned_reviews(load_tables(spark, folder))
 
 
+def run_curriculum_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return teaching.curriculum_funnel(load_tables(spark, folder))
+
+
+def run_cohort_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return teaching.cohort_progress(load_tables(spark, folder))
+
+
+def run_assign_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    return social.assign_reviewers(load_tables(spark, folder))
+
+
+def run_reviewer_reputation(spark: SparkSession, folder: str) -> DataFrame:
+    return social.reviewer_reputation(load_tables(spark, folder))
+
+
 def run_campus_peak(spark: SparkSession, folder: str) -> DataFrame:
     return teaching.campus_peak(load_tables(spark, folder))
 
