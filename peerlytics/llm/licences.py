@@ -3,12 +3,17 @@
 The automaton accepts every run of words that stands in any of the texts. A document is streamed
 through it word by word, which gives at each word the longest run ending there that some licence text
 contains (matching statistics). Long matches that follow each other in document and licence text are
-chained, and a licence is found when its chain covers enough of its text.
+chained, and a licence is found when its chain covers enough of its text. Where the spans of several texts
+overlap, the one with the most covered words counts, so the notice of a licence wins over the similar notice
+of another one.
+
+The folder ``licence_texts`` holds whole licences, each named after its label.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,7 @@ from peerlytics.llm.words import WordHasher, row_runs
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 #: Characteristic passages of common licences and of the notices that refer to them.
-TEXTS = [
+PASSAGES = [
     ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
         rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -33,8 +38,6 @@ TEXTS = [
     ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
         following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
         conditions and the following disclaimer"""),
-    ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-        License as published by the Free Software Foundation"""),
     ("gpl-2", "licensed under the GNU General Public License, version 2"),
     ("gpl-3", "licensed under the GNU General Public License, version 3"),
     ("lgpl", "licensed under the GNU Lesser General Public License"),
@@ -46,10 +49,37 @@ TEXTS = [
     ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("cc-by-nc", "licensed under CC BY-NC 4.0"),
     ("cc0", "has waived all copyright and related or neighboring rights to this work"),
+    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies"""),
+    ("agpl-3", """if you modify the Program, your modified version must prominently offer all users interacting with it remotely
+        through a computer network (if your version supports such interaction) an opportunity to receive the Corresponding Source
+        of your version by providing access to the Corresponding Source from a network server at no charge"""),
 ]
+#: The notice by which files refer to a GNU licence, and the licences, their versions and what they call the work.
+NOTICE = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public
+    License as published by the Free Software Foundation"""
+NOTICE_END = """, either version {version} of the License, or (at your option) any later version. This {work} is distributed in the
+    hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+    PARTICULAR PURPOSE. See the GNU {name} Public License for more details."""
+GNU = [("gpl", "General", "program", ["2", "3"]), ("lgpl", "Lesser General", "library", ["2.1", "3"]),
+       ("lgpl", "Lesser General", "program", ["2.1", "3"]), ("agpl", "Affero General", "program", ["3"])]
+#: Labels whose passage can stand within the text of another licence that is the same but for it.
+WITHIN = {"agpl-3": "gpl-3"}
 #: Words of the shortest match that is chained, words that may be missing between two matches, and the
-#: share of a licence text that a chain must cover.
+#: share of a licence text that a chain must cover. In long texts a tenth of the words may be missing at a time.
 SHORTEST, GAP, COVERED = 3, 12, 0.75
+#: Words of the match that a chain begins with, in texts of more words than ``LONG``.
+LONG, OPENING = 200, 8
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """Labels and texts: passages, notices and the whole licences."""
+    notices = []
+    for label, name, work, versions in GNU:
+        notices.append((label, NOTICE.format(name=name, work=work)))
+        notices += [(f"{label}-{v}", (NOTICE + NOTICE_END).format(name=name, work=work, version=v)) for v in versions]
+    whole = sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))
+    return PASSAGES + notices + [(path.stem, path.read_text(encoding="utf-8")) for path in whole]
 
 
 class SuffixAutomaton:
@@ -62,9 +92,10 @@ class SuffixAutomaton:
             last = 0
             for place, word in enumerate(text):
                 last = self._extend(last, word, (number, place))
-        # A shorter run stands wherever the longer ones that end in it do.
+        # A shorter run stands wherever the longer ones that end in it do. Runs too short to be chained need no places.
         for state in sorted(range(1, len(self.link)), key=lambda s: -self.length[s]):
-            self.ends[self.link[state]] = tuple(dict.fromkeys(self.ends[self.link[state]] + self.ends[state]))
+            if self.length[self.link[state]] >= SHORTEST:
+                self.ends[self.link[state]] = tuple(dict.fromkeys(self.ends[self.link[state]] + self.ends[state]))
 
     def _state(self, length: int, follow: dict[int, int], link: int, ends: tuple) -> int:
         self.next.append(follow)
@@ -122,11 +153,23 @@ class LicenceScanner:
     """Finds phrases and licence texts in runs of word hashes."""
 
     def __init__(self) -> None:
-        phrases, texts = _words_of(list(PHRASES)), _words_of([t for _, t in TEXTS])
+        self.labels, texts = zip(*licence_texts())
+        phrases, texts = _words_of(list(PHRASES)), _words_of(texts)
         self.words = np.unique(np.concatenate(phrases + texts))
         self.phrases = [np.searchsorted(self.words, p) for p in phrases]
         self.sizes = [len(t) for t in texts]
-        self.automaton = SuffixAutomaton([np.searchsorted(self.words, t).tolist() for t in texts])
+        numbered = [np.searchsorted(self.words, t) for t in texts]
+        self.runs = np.unique(np.concatenate([self._runs(t) for t in numbered]))
+        self.automaton = SuffixAutomaton([t.tolist() for t in numbered])
+
+    def _runs(self, ids: np.ndarray) -> np.ndarray:
+        """The runs of ``SHORTEST`` words as one number each; negative with a word that no licence has."""
+        n = max(0, len(ids) - SHORTEST + 1)
+        run, known = np.zeros(n, np.int64), np.ones(n, bool)
+        for i in range(SHORTEST):
+            run = run * len(self.words) + ids[i : i + n]
+            known &= ids[i : i + n] >= 0
+        return np.where(known, run, -1)
 
     def scan(self, hashes: np.ndarray, first: np.ndarray) -> dict[int, tuple[list[tuple[int, int]], list[tuple[int, int, int, float]]]]:
         """By row: places of phrases as (word, phrase), and spans of licence texts as (first word,
@@ -142,12 +185,17 @@ class LicenceScanner:
                 for word in starts.tolist():
                     if (row := row_of(word)) == row_of(word + len(phrase) - 1):
                         found.setdefault(row, ([], []))[0].append((word - int(first[row]), number))
-        # Only runs of licence words can match; most words of most texts end a run at once.
-        known = np.concatenate([[False], ids >= 0, [False]])
+        # A match that is long enough consists of the licences' shortest runs; all other words are passed over.
+        runs = self._runs(ids)
+        at = np.searchsorted(self.runs, runs)
+        at[at == len(self.runs)] = 0
+        begins = np.flatnonzero(self.runs[at] == runs)
+        known = np.zeros(len(ids) + 2, bool)
+        for i in range(SHORTEST):
+            known[begins + i + 1] = True
         starts, stops = np.flatnonzero(~known[:-1] & known[1:]), np.flatnonzero(known[:-1] & ~known[1:])
-        long = stops - starts >= SHORTEST
         matches: dict[int, list[tuple[int, int, int]]] = {}
-        for start, stop in zip(starts[long].tolist(), stops[long].tolist()):
+        for start, stop in zip(starts.tolist(), stops.tolist()):
             while start < stop:
                 row = row_of(start)
                 end = min(stop, int(first[row + 1]))
@@ -156,7 +204,7 @@ class LicenceScanner:
                     for last, length, state in self.automaton.matches(ids[start:end].tolist()) if length >= SHORTEST)
                 start = end
         for row, some in matches.items():
-            if spans := self._chained(some):
+            if spans := self._most_covered(self._chained(some)):
                 found.setdefault(row, ([], []))[1].extend(spans)
         return found
 
@@ -173,17 +221,33 @@ class LicenceScanner:
             for text, place in self.automaton.ends[state]:
                 if text in open_:
                     _, before, reached, _ = open_[text]
-                    if last - before <= GAP + length and reached < place <= reached + GAP + length:
+                    gap = max(GAP, self.sizes[text] // 10)
+                    if last - before <= gap + length and reached < place <= reached + gap + length:
                         open_[text][1:] = last, place, open_[text][3] + min(length, last - before, place - reached)
                         continue
-                    if length <= open_[text][3] and last - before <= GAP:
+                    if length <= open_[text][3] and last - before <= gap:
                         continue
                     close(text)
+                if length < OPENING and self.sizes[text] > LONG:
+                    continue
                 open_[text] = [last - length + 1, last, place, length]
         for text in list(open_):
             close(text)
         return spans
 
+    def _most_covered(self, spans: list[tuple[int, int, int, float]]) -> list[tuple[int, int, int, float]]:
+        """``spans`` without those that lie half or more in a span with more covered words."""
+        kept: list[tuple[int, int, int, float]] = []
+        for span in sorted(spans, key=lambda s: (-s[3] * self.sizes[s[2]], s)):
+            start, last, text, _ = span
+            over = [k for k in kept if 2 * (min(last, k[1]) - max(start, k[0]) + 1) >= min(last - start, k[1] - k[0]) + 1]
+            if over and all(WITHIN.get(self.labels[text]) == self.labels[k[2]] for k in over):
+                kept = [k for k in kept if k not in over]
+                over = []
+            if not over:
+                kept.append(span)
+        return kept
+
 
 _RESULT = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, spans array<struct<label: string, first: long, last: long, covered: double>>"
 
@@ -200,8 +264,10 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """
     kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_RESULT}"
 
+    scanner = LicenceScanner()  # built once; every task gets a copy
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner, hasher, labels = LicenceScanner(), WordHasher(), list(PHRASES.values())
+        hasher, labels = WordHasher(), list(PHRASES.values())
         nothing = {"n_base": 0, "first_word": None, "last_word": None, "base_labels": "", "labels": "", "score": 0.0, "spans": []}
         span = pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("last", pa.int64()), ("covered", pa.float64())]))
         types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64(), span]
@@ -214,9 +280,9 @@ def scan_licences(docs: DataFrame) -> DataFrame:
                     results[i] = {
                         "n_base": len(places), "first_word": min((w for w, _ in places), default=None),
                         "last_word": max((w for w, _ in places), default=None), "base_labels": ",".join(sorted(named)),
-                        "labels": ",".join(sorted(named | {TEXTS[t][0] for _, _, t, _ in spans})),
+                        "labels": ",".join(sorted(named | {scanner.labels[t] for _, _, t, _ in spans})),
                         "score": 1.0 if places else max(min(1.0, c) for *_, c in spans),
-                        "spans": [{"label": TEXTS[t][0], "first": a, "last": b, "covered": min(1.0, c)} for a, b, t, c in sorted(spans)]}
+                        "spans": [{"label": scanner.labels[t], "first": a, "last": b, "covered": min(1.0, c)} for a, b, t, c in sorted(spans)]}
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(results)), pa.array(np.diff(first), pa.int64())]
                     + [pa.array([r[k] for r in results], t) for k, t in zip(nothing, types)], names=["doc_id", "n_words", *nothing])

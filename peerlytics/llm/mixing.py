@@ -5,6 +5,9 @@ a source to shards of its documents by their words. Both times the blocks go to
 quotients ``claim / 1, claim / 3, claim / 5, ...``, so the quotas are whole numbers and none is
 further from its share than rounding makes it. Within a shard the documents stand in a seeded order,
 and the quota is a run of blocks from the start of that line, going round it again if it is longer.
+Documents are taken whole: what the last of them leaves open of the quota is filled with the largest of the
+shard's other documents that still fit in. Where even that leaves more than a block open, the beginning of one
+document is repeated; if possible one that the mix also has as a whole, so that nothing is lost.
 """
 
 from __future__ import annotations
@@ -86,6 +89,7 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
     empty texts have no words. Rows that repeat a doc_id count as one document, and rows without one
     are left out. The same seed gives the same plan.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
     sizes = materialize(
         docs.where("doc_id is not null").select("doc_id", "source", word_count(F.col("text")).alias("size"))
         .groupBy("doc_id").agg(F.min(F.struct("source", "size")).alias("row")).select("doc_id", "row.*")
@@ -102,23 +106,36 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
     shards = dealt.groupBy("key", "shard", "blocks").agg(F.sum("size").alias("words"))
     quotas = materialize(apportion(shards, "key", "shard", "words", "blocks").select(
         "key", "shard", "words", F.least(F.col("quota") * BLOCK_WORDS, F.floor(MOST * F.col("words"))).alias("quota")), "quotas")
-    line = Window.partitionBy("key", "shard").orderBy(F.expr(f"xxhash64({seed}L, doc_id)"), "doc_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return (
-        dealt.join(bounded(quotas), ["key", "shard"])
-        .withColumn("before", F.coalesce(F.sum("size").over(line), F.lit(0)))
+    line = Window.partitionBy("key", "shard").orderBy(F.expr(f"xxhash64({seed}L, doc_id)"), "doc_id")
+    lined = materialize(
+        dealt.join(bounded(quotas), ["key", "shard"]).withColumn("through", F.sum("size").over(line))
         .withColumn("copies", F.when(F.col("words") > 0, F.expr("quota div words")).otherwise(0))
-        .withColumn("part", F.greatest(F.lit(0), F.least("size", F.expr("quota - copies * words - before"))))
-        .withColumn("whole", F.expr("cast(part = size and size > 0 as int)"))
-        .select("doc_id", "size", "source_size", "target", (F.col("copies") + F.col("whole")).alias("copies"),
-                F.when(F.col("whole") == 1, 0).otherwise(F.col("part")).alias("part"),
-                (F.col("copies") * F.col("size") + F.col("part")).alias("taken")))
+        .withColumn("rest", F.expr("quota - copies * words"))
+        .withColumn("fits", F.expr("size > 0 and through <= rest"))
+        .select("doc_id", "size", "source_size", "target", "copies", "key", "shard", "rest", "fits"), "lined-up")
+    filling = materialize(
+        lined.groupBy("key", "shard").agg(
+            (F.max("rest") - F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))), F.lit(0))).alias("gap"),
+            F.max("copies").alias("rounds"),
+            F.reverse(F.array_sort(F.collect_list(F.when(F.expr("size > 0 and rest > 0"), F.struct("size", "doc_id", "fits"))))).alias("all"))
+        .withColumn("filled", F.expr(f"""aggregate(all, struct(gap, cast(array() as array<{kind}>) as ids),
+            (a, d) -> if(not d.fits and d.size <= a.gap, struct(a.gap - d.size as gap, concat(a.ids, array(d.doc_id)) as ids), a))"""))
+        .withColumn("open", F.expr("filter(all, d -> not d.fits and not array_contains(filled.ids, d.doc_id))"))
+        .withColumn("once", F.expr("if(rounds = 1, open, filter(array_except(all, open), d -> d.size > filled.gap))"))
+        .withColumn("cut", F.expr(f"if(filled.gap > {BLOCK_WORDS}, slice(if(size(once) > 0, once, open), -1, 1), array())"))
+        .select(F.inline(F.expr("""concat(transform(filled.ids, i -> struct(i as doc_id, 1 as more, 0L as part)),
+            transform(cut, d -> struct(d.doc_id as doc_id, 0 as more, filled.gap as part)))"""))), "filling")
+    return (
+        lined.join(bounded(filling), "doc_id", "left")
+        .withColumn("copies", F.expr("copies + cast(fits as int) + coalesce(more, 0)"))
+        .withColumn("part", F.coalesce("part", F.lit(0)))
+        .select("doc_id", "size", "source_size", "target", "copies", "part", F.expr("copies * size + part").alias("taken")))
 
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: a row for each copy that it takes.
 
-    Where a quota ends within a document, the last copy's text is cut after the quota's last word,
+    Where the plan takes a part of a document, that copy's text is cut after the part's last word,
     and ``n_chars``, if there is such a column, is that of the cut text.
     """
     plan = bounded(materialize(mix_plan(docs, seed).where("taken > 0").select("doc_id", "copies", "part"), "mix"))

@@ -191,7 +191,21 @@ def test_mix_meets_its_targets(docs, rows):
     assert all(abs(taken[s] - t) <= 2 * mixing.BLOCK_WORDS for s, t in target.items())
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(n_words(r.text) for r in mixed.collect()) == sum(taken.values())
+    mixed = mixed.select("doc_id", "text").collect()
+    assert sum(n_words(r.text) for r in mixed) == sum(taken.values())
+    whole = {i: t for i, t, *_ in rows}
+    cut = [r for r in mixed if r.text != whole[r.doc_id]]
+    assert len(cut) <= 4 and all(whole[r.doc_id].startswith(r.text) for r in cut)
+
+
+def test_mix_has_every_document_that_it_takes_as_a_whole(spark):
+    table = [(i, prose(i, 20 + i * 7 % 400), f"s{i % 4}") for i in range(400)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, source string")
+    whole, mixed = {i: t for i, t, _ in table}, mixing.mix_documents(docs).collect()
+    assert {r.doc_id for r in mixed} == {r.doc_id for r in mixed if r.text == whole[r.doc_id]}
+    assert sum(r.text != whole[r.doc_id] for r in mixed) <= 4
+    sources = mixing.mix_plan(docs).join(docs, "doc_id").groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert all(abs(r.taken - r.target) <= 2 * mixing.BLOCK_WORDS for r in sources)
 
 
 def test_stages_keep_columns_of_any_name(spark, docs):
@@ -210,6 +224,36 @@ def test_licences_named_and_quoted(spark):
     assert [r.labels for r in found] == ["mit", "gpl-3", "", ""]
 
 
+def test_every_licence_gets_its_own_label_only(spark):
+    def notice(name, version):
+        return "// " + (licences.NOTICE + licences.NOTICE_END).format(name=name, version=version, work="program").replace("\n", "\n// ")
+
+    texts = {label: f"{prose(1, 300)} {text} {prose(2, 50)}" for label, text in licences.licence_texts()}
+    shortened = texts["apache-2"].split()
+    cases = [*texts.items(), ("gpl-3", notice("General", 3)), ("lgpl-3", notice("Lesser General", 3)), ("agpl-3", notice("Affero General", 3)),
+             ("apache-2", " ".join(shortened[:700] + shortened[760:])), ("", prose(3, 5000)),
+             ("isc,unlicense", f"{texts['isc']} {prose(4, 30)} {texts['unlicense']}")]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licences.scan_licences(table).collect()}
+    # "under the MIT License" and the like are phrases too, so a text can have its label from both.
+    assert [found[i] for i in range(len(cases))] == [label for label, _ in cases]
+
+
+def test_licence_phrases_equal_a_plain_count(spark):
+    rng = random.Random(8)
+    signs = ["under", "the", "MIT", "license", "apache", "License", "version", "2", "CC", "by", "nc", "é"]
+    texts = ["".join(rng.choice(signs) + rng.choice([" ", "-", "\n", ", "]) for _ in range(rng.randint(0, 400))) for _ in range(60)]
+    texts += ["under the MIT license " * 20_000, "apache license version 20", "xunder the mit license", "", None]
+    found = {r.doc_id: r for r in licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        places = [(at, label) for phrase, label in licences.PHRASES.items() for at in range(len(words))
+                  if words[at : at + len(phrase.split())] == phrase.split()]
+        assert (found[i].n_words, found[i].n_base) == (len(words), len(places))
+        assert (found[i].first_word, found[i].last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
+        assert found[i].base_labels == ",".join(sorted({label for _, label in places}))
+
+
 def test_quality_measures_equal_a_plain_count(spark, docs, rows):
     labels = spark.createDataFrame([(0, 1), (1, None), (2, 0)], "doc_id long, quality int")
     got = {r.doc_id: r for r in quality.quality_verdicts(docs, labels).collect()}
