@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from peerlytics.operators.admission import accepted, admit, incoming, rejected, tag_at_once, with_repeats
 from peerlytics.operators.curriculum import admit_checks
 from peerlytics.operators.inserts import insert_rows, rejections
+from peerlytics.operators.membership import BLANKED, REMOVED, UNCHANGED, erase_names, merge_schools
 from peerlytics.operators.names import broken_names, repair_names
 from peerlytics.operators.outcomes import check_outcomes
 from peerlytics.operators.points import REVIEWED, REVIEWER, counted_starts, update_points_ledger
@@ -259,3 +260,37 @@ def run_record_xp(spark: SparkSession, folder: str) -> DataFrame:
         F.col("xp_id").alias("id"), "check_id", F.col("num_xp").alias("num_xp_received"))
     snapshots.publish_tables(spark, db.append(xp=new), work_folder(spark, "record-xp"), decided.where("not accepted"))
     return decided.select("seq", "accepted", "rule", "check_id", "xp_id")
+
+
+def erase_peers(spark: SparkSession, db: SchoolTables, commands: DataFrame, gone: DataFrame, target: str) -> DataFrame:
+    """Erase the peers in ``gone`` (a column ``nickname``) from all tables and the waiting awards ``commands``,
+    and publish what is left at ``target``.
+
+    Nothing of an erased peer is named by the new snapshot; earlier snapshots and the raw tables still hold
+    their names, and are for their owner to delete. Returns (table_name, rows_removed, rows_blanked,
+    rows_unchanged) for each table that names peers or checks.
+    """
+    tables = {t: df for t, df in db.items() if t != "tasks"} | {"xp_commands": commands}
+    judged = erase_names(tables, gone)
+    attempt = snapshots.new_attempt(target)
+
+    def write(table: str) -> tuple[str, int, int, int]:
+        seen = Observation(f"fates_{table}")
+        counted = judged[table].observe(seen, *[F.count_if(F.col("fate") == f).alias(f) for f in (REMOVED, BLANKED, UNCHANGED)])
+        snapshots.write_table(counted.where(F.col("fate") != REMOVED).drop("fate"), attempt, table)
+        return table, *[int(seen.get[f]) for f in (REMOVED, BLANKED, UNCHANGED)]
+
+    fates = in_parallel(write, list(tables))
+    counts = {table: blanked + unchanged for table, _, blanked, unchanged in fates}
+    snapshots.publish(spark, target, attempt, counts | {"tasks": snapshots.write_table(db.tasks, attempt, "tasks")})
+    return spark.createDataFrame(fates, "table_name string, rows_removed long, rows_blanked long, rows_unchanged long")
+
+
+def publish_merged(spark: SparkSession, ours: SchoolTables, theirs: SchoolTables, target: str) -> DataFrame:
+    """Merge another school's tables into ours and publish both at ``target``; our stored rows are not written again.
+
+    Returns the new ids: see :func:`peerlytics.operators.membership.merge_schools`.
+    """
+    merged, ids = merge_schools(ours, theirs)
+    snapshots.publish_tables(spark, merged, target)
+    return ids

@@ -11,6 +11,8 @@ RocksDB state store, which spills to local disk and is checkpointed to the share
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,32 @@ def points_ledger_view(spark: SparkSession, sink: str) -> DataFrame:
     return sinks.latest(spark, sink, ["checking_peer", "checked_peer"], LEDGER_SCHEMA)
 
 
+def earned_points(p2p: DataFrame, checks: DataFrame) -> DataFrame:
+    """A row (checking_peer, checked_peer) for each review point, from two streams.
+
+    A Start and its check may arrive in any order and far apart: the join keeps both sides in its state, so
+    the point is earned when the later one comes. Exact repeats of a row count once.
+    """
+    starts = p2p.where((F.col("p2p_check_status") == STATUS_START) & F.col("checking_peer_nickname").isNotNull()).dropDuplicates()
+    named = checks.where("peer_nickname is not null").select(
+        F.col("id").alias("check_id"), F.col("peer_nickname").alias("checked_peer")).dropDuplicates()
+    return starts.join(named, "check_id").select(F.col("checking_peer_nickname").alias("checking_peer"), "checked_peer")
+
+
+def write_earned_points(sink: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds up the points of a micro-batch and writes one row for each pair."""
+    write = sinks.batch_writer(sink)
+    return lambda points, batch_id: write(
+        points.groupBy("checking_peer", "checked_peer").agg(F.count("*").alias("num_transferred_points")), batch_id)
+
+
+def earned_points_view(spark: SparkSession, sink: str) -> DataFrame:
+    """The ledger: the sum of all micro-batches. A batch that was written twice counts once."""
+    return (
+        sinks.latest(spark, sink, ["checking_peer", "checked_peer", sinks.BATCH], f"{LEDGER_SCHEMA}, {sinks.BATCH} long")
+        .groupBy("checking_peer", "checked_peer").agg(F.sum("num_transferred_points").alias("num_transferred_points")))
+
+
 def stage_flag_updates(p2p: DataFrame, verter: DataFrame) -> DataFrame:
     """Changed per-check stage flags. The flags are ``bool_or`` and ``min`` aggregates, which a
     repeated or late event cannot change beyond its first effect, so no dedup state is kept."""
