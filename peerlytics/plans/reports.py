@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlytics.operators import attendance, curriculum, outcomes, points, progress, reports, social, teaching, validation
+from peerlytics.operators import attendance, curriculum, outcomes, points, progress, reports, retention, social, teaching, validation
 from peerlytics.sources.tables import load_tables
 
 # Standard parameters of the parameterised reports.
@@ -191,6 +191,10 @@ def run_early_entries_by_birth_month(spark: SparkSession, folder: str) -> DataFr
     return attendance.early_entries_by_birth_month(load_tables(spark, folder))
 
 
+def run_dropout_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.dropout_risk(load_tables(spark, folder))
+
+
 def run_peer_progress_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.peer_progress_report(load_tables(spark, folder))
 
