@@ -94,3 +94,15 @@ def test_cohort_progress_by_hand(school):
     assert rows(teaching.cohort_progress(school)) == Counter([
         (day(1, 1), day(1, 1), 2, 2, 3), (day(1, 1), day(2, 1), 2, 1, 4), (day(1, 1), day(3, 1), 2, 1, 4), (day(1, 1), day(4, 1), 2, 0, 4),
         (day(2, 1), day(2, 1), 1, 1, 1), (day(2, 1), day(3, 1), 1, 0, 1), (day(2, 1), day(4, 1), 1, 0, 1)])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_shared_lists_give_the_same_recommendations(spark, scale):
+    db = load_tables(spark, data_dir(scale))
+    for report in (social.recommended_reviewer, social.recommended_reviewer_as_coded):
+        pair_by_pair = rows(report(db, many=10**6))
+        assert pair_by_pair and rows(report(db, many=0)) == rows(report(db, many=5)) == pair_by_pair
+    scores = plain_scores(db)
+    best = {(p, r) for p, found in scores.items() for r, n in found.items() if n == max(found.values())}
+    known = {r.nickname for r in db.peers.collect()}
+    assert {(p, r) for p, r in rows(social.recommended_reviewer(db, many=5)) if r in known} <= best
