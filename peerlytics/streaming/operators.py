@@ -11,8 +11,6 @@ RocksDB state store, which spills to local disk and is checkpointed to the share
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,30 +56,27 @@ def points_ledger_view(spark: SparkSession, sink: str) -> DataFrame:
     return sinks.latest(spark, sink, ["checking_peer", "checked_peer"], LEDGER_SCHEMA)
 
 
-def earned_points(p2p: DataFrame, checks: DataFrame) -> DataFrame:
-    """A row (checking_peer, checked_peer) for each review point, from two streams.
+def earned_points_updates(p2p: DataFrame, checks: DataFrame) -> DataFrame:
+    """Changed checks with what earns their review points, from two streams: check_id, the reviewers of its
+    different Starts, and its peers.
 
-    A Start and its check may arrive in any order and far apart: the join keeps both sides in its state, so
-    the point is earned when the later one comes. Exact repeats of a row count once.
+    A Start and its check may arrive in any order and far apart: both are rows of one aggregation, so each
+    check has a single entry in the state, and the point is earned when the later one comes. Exact repeats of a row count once.
     """
-    starts = p2p.where((F.col("p2p_check_status") == STATUS_START) & F.col("checking_peer_nickname").isNotNull()).dropDuplicates()
+    starts = p2p.where((F.col("p2p_check_status") == STATUS_START) & F.col("checking_peer_nickname").isNotNull()).select(
+        "check_id", F.struct("id", "time", "checking_peer_nickname").alias("start"), F.lit(None).cast("string").alias("peer"))
     named = checks.where("peer_nickname is not null").select(
-        F.col("id").alias("check_id"), F.col("peer_nickname").alias("checked_peer")).dropDuplicates()
-    return starts.join(named, "check_id").select(F.col("checking_peer_nickname").alias("checking_peer"), "checked_peer")
-
-
-def write_earned_points(sink: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that adds up the points of a micro-batch and writes one row for each pair."""
-    write = sinks.batch_writer(sink)
-    return lambda points, batch_id: write(
-        points.groupBy("checking_peer", "checked_peer").agg(F.count("*").alias("num_transferred_points")), batch_id)
+        F.col("id").alias("check_id"), F.lit(None).cast(starts.schema["start"].dataType).alias("start"), F.col("peer_nickname").alias("peer"))
+    found = starts.unionByName(named).where("check_id is not null").groupBy("check_id").agg(
+        F.collect_set("start").alias("starts"), F.collect_set("peer").alias("peers"))
+    return found.where("size(starts) > 0 and size(peers) > 0").select("check_id", F.col("starts.checking_peer_nickname").alias("reviewers"), "peers")
 
 
 def earned_points_view(spark: SparkSession, sink: str) -> DataFrame:
-    """The ledger: the sum of all micro-batches. A batch that was written twice counts once."""
-    return (
-        sinks.latest(spark, sink, ["checking_peer", "checked_peer", sinks.BATCH], f"{LEDGER_SCHEMA}, {sinks.BATCH} long")
-        .groupBy("checking_peer", "checked_peer").agg(F.sum("num_transferred_points").alias("num_transferred_points")))
+    """The current ledger written by :func:`earned_points_updates`."""
+    found = sinks.latest(spark, sink, ["check_id"], "check_id long, reviewers array<string>, peers array<string>")
+    points = found.select(F.explode("reviewers").alias("checking_peer"), "peers").select("checking_peer", F.explode("peers").alias("checked_peer"))
+    return points.groupBy("checking_peer", "checked_peer").agg(F.count("*").alias("num_transferred_points"))
 
 
 def stage_flag_updates(p2p: DataFrame, verter: DataFrame) -> DataFrame:

@@ -84,3 +84,13 @@ def test_a_start_counts_once_its_check_arrives(spark, scratch):
     arrive("p2p", (2, 2, "bob", "Start", 5), (5, 2, "cat", "Start", 9), (6, 2, "cat", "Success", 9))
     assert ledger() == {("bob", "ann", 2), ("cat", "ann", 1)}
     assert ledger() == {("bob", "ann", 2), ("cat", "ann", 1)}
+
+
+def test_a_check_has_one_entry_in_the_state(spark, scratch):
+    new = {"p2p": [(1, 1, "ann", "Start", 10), (2, 1, "ann", "Success", 20), (3, 2, "bob", "Start", 30)], "checks": [(1, "cid", "C1_a", dt.date(2024, 1, 1))]}
+    for table, data in new.items():
+        spark.createDataFrame(data, SCHEMAS[table]).write.parquet(f"{scratch}/{table}")
+    query = start_earned_points(*(table_stream(spark, f"{scratch}/{t}", t) for t in new), f"{scratch}/out")
+    query.awaitTermination()
+    assert max(sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress) == 2
+    assert [tuple(r) for r in earned_points_view(spark, f"{scratch}/out/points").collect()] == [("ann", "cid", 1)]
