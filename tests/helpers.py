@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 from decimal import Decimal
 
 import duckdb
 
 from peerlytics.schema import TABLES
+from peerlytics.session import checkpoint_dir
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -45,3 +47,11 @@ def tables_from_rows(spark, **tables):
     from peerlytics.sources.tables import create_tables
 
     return create_tables(spark, {name: spark.createDataFrame(data, SCHEMAS[name]) for name, data in tables.items()})
+
+
+def stored_steps(spark, work) -> int:
+    """How many rows the intermediate steps of ``work`` keep in the checkpoint folder."""
+    folder = f"{checkpoint_dir(spark)}/peerlytics/stages".removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    work()
+    return sum(spark.read.parquet(f"{folder}/{name}").count() for name in set(os.listdir(folder)) - before)
