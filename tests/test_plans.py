@@ -54,3 +54,13 @@ def test_date_filters_reach_the_scan(spark):
     plan = plan_text(reports.run_frequent_leavers(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "time_tracking" in line]
     assert scans and all("GreaterThanOrEqual(date" in s and "LessThanOrEqual(date" in s for s in scans)
+
+
+def test_rows_of_a_busy_reviewer_are_not_brought_together_to_look_up_the_name(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "2000")
+    try:
+        assert "hashpartitioning(checking_peer_nickname" not in plan_text(reports.run_validate_references(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set(threshold, before)
