@@ -4,7 +4,7 @@ A peer-day is a sequence of gate events in (time, id) order. Every exit except t
 one is an *absence*: the peer left and (usually) came back. The day's last exit is going home.
 
 The event order only matters within one peer and date, so the log is partitioned by
-(peer, date) once: the dedup of exact repeats and the ordered scan share that one shuffle.
+(peer, date) once: the dedup of exact repeats and the ordered scan share that one shuffle and sort.
 Filters on date are applied before the shuffle and reach the Parquet scan.
 """
 
@@ -35,9 +35,12 @@ def _dated(time_tracking: DataFrame, first: dt.date | None = None, last: dt.date
 
 def _absences(rows: DataFrame) -> DataFrame:
     """Absences of already filtered gate rows: peer, day, left_at, returned_at, exit id."""
-    clean = gate_rows(rows, distinct=False).repartition("peer_nickname", "date").distinct()
     day = Window.partitionBy("peer_nickname", "date")
-    ordered = day.orderBy("time", "id")
+    ordered = day.orderBy("time", "id", "state")
+    # Exact repeats lie side by side in this order, so they are found without a table of all rows in memory.
+    event = F.struct("time", "id", "state")
+    clean = gate_rows(rows, distinct=False).repartition("peer_nickname", "date").withColumn(
+        "_repeat", event.eqNullSafe(F.lag(event).over(ordered))).where("not _repeat")
     is_exit = F.col("state") == STATE_EXIT
     with_next = clean.select(
         "peer_nickname",

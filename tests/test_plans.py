@@ -64,3 +64,7 @@ def test_rows_of_a_busy_reviewer_are_not_brought_together_to_look_up_the_name(sp
         assert "hashpartitioning(checking_peer_nickname" not in plan_text(reports.run_validate_references(spark, data_dir("sf0.01")))
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_gate_rows_are_sorted_but_not_hashed(spark):
+    assert "HashAggregate" not in plan_text(reports.run_campus_absences(spark, data_dir("sf0.001")))
