@@ -68,3 +68,7 @@ def test_rows_of_a_busy_reviewer_are_not_brought_together_to_look_up_the_name(sp
 
 def test_gate_rows_are_sorted_but_not_hashed(spark):
     assert "HashAggregate" not in plan_text(reports.run_campus_absences(spark, data_dir("sf0.001")))
+
+
+def test_time_away_hashes_only_its_sums(spark):
+    assert plan_text(reports.run_time_away(spark, data_dir("sf0.001"))).count("HashAggregate(") <= 2
