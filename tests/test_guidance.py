@@ -110,6 +110,18 @@ def test_shared_lists_give_the_same_recommendations(spark):
         assert pair_by_pair and rows(report(db, many=0)) == rows(report(db, many=8)) == pair_by_pair
 
 
+def test_long_lists_are_not_copied_for_every_set_of_friends(spark):
+    rng = random.Random(7)
+    names = [f"p{i}" for i in range(300)]
+    friends = [pair for name in names[12:] for pair in [(name, friend) for friend in ["p298", *rng.sample(names[:12], 5)]]]
+    recs = [("p298", "p299")] + [(giver, name) for giver in names[:12] for name in ["p299", *rng.sample(names[12:299], 120)]]
+    db = tables_from_rows(spark, peers=[(p, None) for p in names], friends=[(i, *pair) for i, pair in enumerate(friends)],
+                          recommendations=[(i, *pair) for i, pair in enumerate(recs)])
+    expected, found = rows(social.recommended_reviewer_as_coded(db, many=10**6)), Counter()
+    assert stored_steps(spark, lambda: found.update(rows(social.recommended_reviewer_as_coded(db)))) < 20_000
+    assert found == expected and found[("p12", "p299")] == 1
+
+
 def test_reviewers_from_a_long_shared_list_are_assigned_without_all_pairs(spark):
     names = [f"p{i}" for i in range(300)]
     friends = [(i, "p0", name) for i, name in enumerate(names[1:200])] + [(1000 + i, names[i], names[i + 7]) for i in range(1, 60)]
