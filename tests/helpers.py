@@ -49,6 +49,11 @@ def tables_from_rows(spark, **tables):
     return create_tables(spark, {name: spark.createDataFrame(data, SCHEMAS[name]) for name, data in tables.items()})
 
 
+def plan_of(df) -> str:
+    """The physical plan of ``df``, as planned before it runs."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def stored_steps(spark, work) -> int:
     """How many rows the intermediate steps of ``work`` keep in the checkpoint folder."""
     folder = f"{checkpoint_dir(spark)}/peerlytics/stages".removeprefix("file:")

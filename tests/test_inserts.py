@@ -7,13 +7,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from peerlytics.operators.admission import incoming, tag_at_once
 from peerlytics.operators.inserts import insert_rows, rejections
 from peerlytics.plans import pipelines
 from peerlytics.schema import PRIMARY_KEYS, REFERENCES, REQUIRED_COLUMNS, SCHEMAS, SELF_REFERENCES, STAGE_KEYS, text_columns
 from peerlytics.sources import snapshots
 from peerlytics.sources.tables import load_tables
 from tests.conftest import data_dir
-from tests.helpers import rows, tables_from_rows
+from tests.helpers import plan_of, rows, tables_from_rows
 
 D1, D2, D3 = dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)
 
@@ -147,3 +148,11 @@ def test_a_batch_for_any_table_enters_on_top_of_stored_rows(spark, scratch):
     assert rejections(judged).count() == 0
     with pytest.raises(ValueError, match="friends"):
         pipelines.insert_batch(spark, db, {"friends": batch["friends"]}, f"{scratch}/none", on_error="raise")
+
+
+def test_copies_and_shared_keys_are_found_in_one_shuffle(spark):
+    xp = spark.createDataFrame([(1, 1, 5), (1, 1, 5), (2, 1, 5), (2, 1, 6), (None, 1, 5), (None, 1, 6)], SCHEMAS["xp"])
+    tagged = tag_at_once(incoming(xp, "xp"), "xp")
+    assert plan_of(tagged).count("Exchange hashpartitioning") == 1
+    assert {(r.id, r.num_xp_received): (r.copies, "duplicate_key" in r.rules) for r in tagged.collect()} == {
+        (1, 5): (2, False), (2, 5): (1, True), (2, 6): (1, True), (None, 5): (1, False), (None, 6): (1, False)}
