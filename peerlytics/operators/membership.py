@@ -68,19 +68,21 @@ def merge_schools(ours: SchoolTables, theirs: SchoolTables) -> tuple[SchoolTable
     ``p2p``, ``verter``, ``xp`` and ``time_tracking``.
     """
 
-    def renumbered(table: str) -> DataFrame:
-        rows = theirs.table(table).distinct()
-        ids = assign_ids(ours.table(table).select("id"), rows.select("id").where("id is not null").distinct(), ["id"])
-        return materialize(rows.join(ids, "id", "left"), f"renumbered-{table}")
-
-    tables = ["checks", "p2p", "verter", "xp", "time_tracking"]
-    moved = dict(zip(tables, in_parallel(renumbered, tables)))
+    def renumbered(table: str, checks: DataFrame | None = None) -> DataFrame:
+        # Dealt by id, equal rows lie together and so do the rows and their new ids.
+        rows = theirs.table(table).repartition("id").distinct()
+        ids = assign_ids(ours.table(table).select("id"), theirs.table(table).select("id").where("id is not null").distinct(), ["id"])
+        rows = rows.join(ids, "id", "left")
+        rows = rows.withColumn("new_check_id", F.lit(None).cast("long")) if checks is None else rows.join(checks, "check_id", "left")
+        return materialize(rows, f"renumbered-{table}")
+
+    moved = dict(zip(["checks", "time_tracking"], in_parallel(renumbered, ["checks", "time_tracking"])))
     checks = moved["checks"].select(F.col("id").alias("check_id"), F.col("new_id").alias("new_check_id")).where("check_id is not null").distinct()
+    events = ["p2p", "verter", "xp"]
+    moved |= dict(zip(events, in_parallel(lambda table: renumbered(table, checks), events)))
     added, ids = {}, []
     for table, rows in moved.items():
-        follows = "check_id" in rows.columns
-        rows = rows.join(checks, "check_id", "left") if follows else rows.withColumn("new_check_id", F.lit(None).cast("long"))
-        new = {"id": F.col("new_id")} | ({"check_id": F.col("new_check_id")} if follows else {})
+        new = {"id": F.col("new_id"), "check_id": F.col("new_check_id")}
         added[table] = rows.select(*[new.get(c, F.col(c)).alias(c) for c in ours.table(table).columns])
         ids.append(rows.select(F.lit(table).alias("table_name"), F.col("id").alias("old_id"), "new_id", "new_check_id"))
     for table in ("peers", "tasks"):

@@ -12,7 +12,7 @@ from peerlytics.schema import SCHEMAS
 from peerlytics.sources import snapshots
 from peerlytics.streaming.operators import earned_points_view
 from peerlytics.streaming.sources import table_stream
-from tests.helpers import rows, tables_from_rows
+from tests.helpers import plan_of, rows, tables_from_rows
 
 D = dt.date(2024, 3, 1)
 
@@ -58,6 +58,7 @@ def test_merged_schools_keep_their_references(spark):
         friends=[(1, "ann", "bob"), (2, "dan", "ann"), (3, None, "Bob")],
     )
     merged, ids = merge_schools(ours, theirs)
+    assert "Join" not in plan_of(ids) + plan_of(merged.added["p2p"])  # references are looked up once, for both
     assert rows(ids) == {("checks", 1, 4, None): 1, ("checks", 7, 5, None): 1, ("p2p", 1, 5, None): 1, ("p2p", 9, 6, 5): 1, ("p2p", 10, 7, 5): 1}
     outcomes = {r.check_id: r.outcome for r in check_outcomes(merged).collect()}
     assert outcomes == {r.check_id: r.outcome for r in check_outcomes(ours).collect()} | {
