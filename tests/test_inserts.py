@@ -8,11 +8,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from peerlytics.operators.admission import incoming, tag_at_once
-from peerlytics.operators.inserts import insert_rows, rejections
+from peerlytics.operators.inserts import insert_rows, rejections, touched_rows
 from peerlytics.plans import pipelines
 from peerlytics.schema import PRIMARY_KEYS, REFERENCES, REQUIRED_COLUMNS, SCHEMAS, SELF_REFERENCES, STAGE_KEYS, text_columns
 from peerlytics.sources import snapshots
-from peerlytics.sources.tables import load_tables
+from peerlytics.sources.tables import create_tables, load_tables
 from tests.conftest import data_dir
 from tests.helpers import plan_of, rows, tables_from_rows
 
@@ -156,3 +156,9 @@ def test_copies_and_shared_keys_are_found_in_one_shuffle(spark):
     assert plan_of(tagged).count("Exchange hashpartitioning") == 1
     assert {(r.id, r.num_xp_received): (r.copies, "duplicate_key" in r.rules) for r in tagged.collect()} == {
         (1, 5): (2, False), (2, 5): (1, True), (2, 6): (1, True), (None, 5): (1, False), (None, 6): (1, False)}
+
+
+def test_empty_stored_tables_are_not_joined(spark):
+    batch = dict(load_tables(spark, data_dir("sf0.001")).items())
+    for table, df in touched_rows(create_tables(spark, {}), batch, prerequisites=True).items():
+        assert "Join" not in plan_of(df) and "Exchange" not in plan_of(df), table
