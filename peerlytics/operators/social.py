@@ -200,28 +200,41 @@ def reviewer_reputation(db: SchoolTables) -> DataFrame:
     once.
 
     The base is set to 1 while reputations are passed on until they settle, and all are divided by their
-    mean at the end. A step shrinks the sum of all changes to 85% or less, so the last change bounds how far
-    every value is from the solution.
+    mean at the end. Between two stored states they are scaled so that their sum is right already, which leaves
+    only its distribution to settle.
+
+    What is still to come after a step is its change, passed on again and again. The base and the parts of it that a
+    peer gets (``least``), passed on like this, add up to twice the reputation at most. So once no change exceeds
+    a quarter of the tolerance times ``least``, every reputation and the mean are within half the tolerance, however
+    many peers there are.
     """
     peers = materialize(db.peers.select(F.col("nickname").alias("peer")).distinct(), "peers")
     pairs = (
         db.recommendations.select(F.col("peer_nickname").alias("giver"), F.col("recommended_peer_nickname").alias("peer"))
         .where("giver <> peer").distinct().join(peers, "peer", "left_semi").join(peers.withColumnRenamed("peer", "giver"), "giver", "left_semi"))
     pairs = materialize(pairs, "recommendations")
-    parts = materialize(pairs.join(pairs.groupBy("giver").agg((FROM_OTHERS / F.count("*")).alias("part")), "giver"), "recommendations")
-    state = peers.withColumn("reputation", F.lit(1.0))
+    given = pairs.groupBy("giver").agg((FROM_OTHERS / F.count("*")).alias("part"))
+    parts = materialize(pairs.join(given, "giver"), "recommendations")
+    received = parts.groupBy("peer").agg(F.count("*").alias("recommended_by"), F.sum("part").alias("parts"))
+    state = materialize(
+        peers.join(received, "peer", "left").join(given.select(F.col("giver").alias("peer"), F.lit(FROM_OTHERS).alias("passes")), "peer", "left")
+        .select("peer", F.coalesce("recommended_by", F.lit(0)).cast("long").alias("recommended_by"), F.coalesce("passes", F.lit(0.0)).alias("passes"),
+                (1 + F.coalesce("parts", F.lit(0.0))).alias("least")).withColumns({"before": F.lit(None).cast("double"), "reputation": F.col("least")}), "reputation")
+    kept = ["peer", "recommended_by", "passes", "least"]
     while True:
+        change, mean, base = state.agg(
+            F.max(F.abs(F.col("reputation") - F.col("before")) / F.col("least")), F.avg("reputation"), F.avg((1 - F.col("passes")) * F.col("reputation"))).first()
+        if mean is None or (change is not None and change <= TOLERANCE / 4):
+            break
+        # What peers do not pass on adds up to the base of all, which is 1 on average.
+        state = state.withColumn("reputation", F.col("reputation") / F.lit(base))
         for _ in range(STEPS):
             passed = (parts.join(state.select(F.col("peer").alias("giver"), "reputation"), "giver")
                       .groupBy("peer").agg(F.sum(F.col("part") * F.col("reputation")).alias("passed")))
-            state = state.select("peer", F.col("reputation").alias("before")).join(passed, "peer", "left").select(
-                "peer", "before", (1 + F.coalesce("passed", F.lit(0.0))).alias("reputation"))
+            state = state.select(*kept, F.col("reputation").alias("before")).join(passed, "peer", "left").select(
+                *kept, "before", (1 + F.coalesce("passed", F.lit(0.0))).alias("reputation"))
         state = materialize(state, "reputation")
-        change, mean = state.agg(F.sum(F.abs(F.col("reputation") - F.col("before"))), F.avg("reputation")).first()
-        if (change or 0) * FROM_OTHERS / (1 - FROM_OTHERS) <= TOLERANCE:
-            break
-    return state.join(pairs.groupBy("peer").agg(F.count("*").alias("recommended_by")), "peer", "left").select(
-        "peer", F.coalesce("recommended_by", F.lit(0)).cast("long").alias("recommended_by"), (F.col("reputation") / F.lit(mean)).alias("reputation"))
+    return state.select("peer", "recommended_by", (F.col("reputation") / F.lit(mean)).alias("reputation"))
 
 
 def recommended_reviewer_as_coded(db: SchoolTables, many: int = MANY) -> DataFrame:

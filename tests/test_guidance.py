@@ -130,3 +130,12 @@ def test_reviewers_from_a_long_shared_list_are_assigned_without_all_pairs(spark)
     found = []
     assert stored_steps(spark, lambda: found.extend(social.assign_reviewers(db).collect())) < 199 * 298 / 4
     assert_nobody_objects(db, found)
+
+
+def test_reputations_settle_in_few_steps(spark):
+    draw, n = random.Random(5), 300
+    db = tables_from_rows(
+        spark, peers=[(f"p{i}", None) for i in range(n)],
+        recommendations=[(i, f"p{i % n}", f"p{draw.randrange(n)}") for i in range(2 * n)])
+    # The peers, two rows for each recommendation, and seven states at most.
+    assert stored_steps(spark, lambda: social.reviewer_reputation(db)) <= n + 2 * 2 * n + 7 * n
