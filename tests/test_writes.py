@@ -11,6 +11,7 @@ from collections import Counter
 
 import pytest
 
+from peerlytics.operators import writes
 from peerlytics.operators.writes import (
     apply_review_batch,
     assign_ids,
@@ -354,3 +355,17 @@ def test_waiting_xp_awards_match_a_plain_statement(spark):
     got = run_record_xp(spark, folder)
     assert got.columns == ["seq", "accepted", "rule", "check_id", "xp_id"]
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_an_award_looks_only_at_checks_of_its_task(spark, monkeypatch):
+    db = _school(spark, checks=[(1, "ann", "C1_a", D1), (2, "ann", "C2_b", D3)], p2p=[(1, 1, "bob", "Success", 2), (2, 2, "bob", "Success", 4)])
+    looked_at, flags_of = [], writes._flags_of
+
+    def seen(tables, checks):
+        looked_at.extend(r[0] for r in checks.collect())
+        return flags_of(tables, checks)
+
+    monkeypatch.setattr(writes, "_flags_of", seen)
+    awards = spark.createDataFrame([(1, "ann", "C1_a", 10), (2, None, "C2_b", 10)], "seq long, peer_nickname string, task_name string, num_xp int")
+    assert rows(writes.award_xp(db, awards).select("seq", "check_id", "rule")) == Counter({(1, 1, None): 1, (2, None, "no_passed_check"): 1})
+    assert looked_at == [1]
