@@ -23,7 +23,7 @@ from peerlytics.operators.writes import (
 )
 from peerlytics.schema import SCHEMAS
 from peerlytics.sources import snapshots
-from tests.helpers import rows, tables_from_rows
+from tests.helpers import rows, stored_steps, tables_from_rows
 
 D1, D2, D3 = dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)
 
@@ -357,6 +357,15 @@ def test_waiting_xp_awards_match_a_plain_statement(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_an_update_looks_only_at_checks_of_the_prerequisite(spark):
+    other = [(i, "ann", "C1_other", D1) for i in range(10, 110)]
+    db = _school(spark, checks=[(1, "ann", "C1_a", D1), (2, "ann", "C2_b", D3), *other], p2p=[(1, 1, "bob", "Success", 2)])
+    found = []
+    steps = stored_steps(spark, lambda: found.append(guarded_update(db, checks=_df(spark, "checks", [(2, "ann", "C2_b", D2)]))))
+    assert steps < 10
+    assert rows(found[0][1]) == Counter({("checks", 2, True, None): 1})
+
+
 def test_an_award_looks_only_at_checks_of_its_task(spark, monkeypatch):
     db = _school(spark, checks=[(1, "ann", "C1_a", D1), (2, "ann", "C2_b", D3)], p2p=[(1, 1, "bob", "Success", 2), (2, 2, "bob", "Success", 4)])
     looked_at, flags_of = [], writes._flags_of
